@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from zonemetrics.operators import favourites, indicators, listings, market, runs, sales, serving
 from zonemetrics.operators.spatial import zone_centres
 from zonemetrics.session import materialize, new_workspace
+from zonemetrics.streaming import feeds
 from zonemetrics.sources import snapshots
 from zonemetrics.sources.tables import read_table
 
@@ -412,3 +413,74 @@ def degraded_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_run_metrics(spark: SparkSession, root: str) -> DataFrame:
     return runs.recent_run_metrics(runs.run_log(read_table(spark, root, "run_outcomes")), None, 30)
+
+
+# ---------------------------------------------------------------- live feeds
+
+AIR_MESSAGE_SCHEMA = "status string, data array<struct<uid:bigint,station:string,aqi:string,lat:double,lon:double>>"
+
+
+def _bike_history(spark: SparkSession, root: str, ws: str) -> str:
+    feeds.bike_feed_stream(spark, root, read_table(spark, root, "zones"), ws)
+    return f"{ws}/history"
+
+
+def air_feed_stream(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.air_feed_stream(spark, root, read_table(spark, root, "zones"), new_workspace(spark, "air_stream"))
+
+
+def bike_feed_stream(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.bike_feed_stream(spark, root, read_table(spark, root, "zones"), new_workspace(spark, "bike_stream"))
+
+
+def bike_running_mean_stream(spark: SparkSession, root: str) -> DataFrame:
+    ws = new_workspace(spark, "bike_running_mean")
+    return feeds.bike_running_mean_stream(spark, _bike_history(spark, root, ws), ws)
+
+
+def bike_window_stream(spark: SparkSession, root: str) -> DataFrame:
+    ws = new_workspace(spark, "bike_windows")
+    return feeds.bike_window_stream(spark, _bike_history(spark, root, ws), ws)
+
+
+def mart_mobility(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.mart_mobility(bike_running_mean_stream(spark, root))
+
+
+def realtime_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.realtime_change_feed(spark, root, read_table(spark, root, "zones"),
+                                      new_workspace(spark, "change_feed"))
+
+
+def feed_message_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Publish both feeds as JSON messages per topic, then consume them as one stream and dispatch.
+
+    The topic sink is a Parquet folder partitioned by topic (a Kafka topic in
+    production); outcomes and rejected messages (with the reason) are written
+    per micro-batch, overwriting that batch's folder on replay.
+    """
+    from zonemetrics.operators.spatial import prepare_index
+
+    ws = new_workspace(spark, "topics")
+    polls = read_table(spark, root, "air_polls", ordered=True)
+    bikes = read_table(spark, root, "bike_readings", ordered=True)
+    air_msgs = feeds.encode_messages(polls.withColumn("message_id", F.col("_ord.row") * 2), "air",
+                                     ["status", "data"], keep=("message_id",))
+    bike_cols = [c for c in bikes.columns if c != "_ord"]
+    bike_msgs = feeds.encode_messages(bikes.withColumn("message_id", F.col("_ord.row") * 2 + 1), "velib",
+                                      bike_cols, keep=("message_id",))
+    air_msgs.unionByName(bike_msgs).write.partitionBy("topic").parquet(f"{ws}/messages")
+
+    bike_schema = read_table(spark, root, "bike_readings").schema
+    index = prepare_index(read_table(spark, root, "zones"))
+    stream = spark.readStream.schema("value string, message_id long, topic string").parquet(f"{ws}/messages")
+
+    def dispatch(batch: DataFrame, batch_id: int) -> None:
+        outcomes, rejected = feeds.route_messages(batch, AIR_MESSAGE_SCHEMA, bike_schema, index)
+        outcomes.write.mode("overwrite").parquet(f"{ws}/outcomes/batch={batch_id}")
+        rejected.write.mode("overwrite").parquet(f"{ws}/rejects/batch={batch_id}")
+
+    q = (stream.writeStream.foreachBatch(dispatch).option("checkpointLocation", f"{ws}/_chk")
+         .trigger(availableNow=True).start())
+    feeds.run_to_end(q)
+    return feeds.routing_summary(spark.read.parquet(f"{ws}/outcomes"))
