@@ -484,3 +484,106 @@ def feed_message_routing(spark: SparkSession, root: str) -> DataFrame:
          .trigger(availableNow=True).start())
     feeds.run_to_end(q)
     return feeds.routing_summary(spark.read.parquet(f"{ws}/outcomes"))
+
+
+# ---------------------------------------------------------------- storage jobs
+
+def write_versioned_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Clean sales written as snapshots s1 and s2, then the 2024 rows as s3; rows per snapshot read back."""
+    clean = _clean(spark, root)[0]
+    table = f"{new_workspace(spark, 'versioned')}/ventes"
+    snapshots.write_snapshot(clean, table, "s1")
+    snapshots.write_snapshot(clean, table, "s2")
+    snapshots.write_snapshot(clean.where(F.col("annee") == 2024), table, "s3")
+    ids = snapshots.committed_snapshots(spark, table)
+    frames = [spark.read.parquet(snapshots.snapshot_path(table, s)).select(F.lit(s).alias("snapshot")) for s in ids]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.groupBy("snapshot").agg(F.count("*").alias("n_rows"))
+
+
+def export_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The market mart exported as UTF-8 CSV with a header, read back as text."""
+    from zonemetrics.sources.files import export_csv as write_csv
+
+    path = f"{new_workspace(spark, 'export')}/mart_marche_immobilier"
+    write_csv(mart_market(spark, root), path)
+    back = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+    return back.agg(F.lit(",".join(back.columns)).alias("header"), F.count("*").alias("n_rows"))
+
+
+def write_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-year sales reports written as JSON documents naming their input and output, read back."""
+    clean, report = _clean(spark, root)
+    ws = new_workspace(spark, "reports")
+    sid = snapshots.snapshot_id()
+    path = snapshots.write_snapshot(clean, f"{ws}/sales", sid)
+    out = write_quality_reports(report, f"{ws}/sales_reports/snapshot={sid}",
+                                F.concat(F.lit(f"{root.rstrip('/')}/mutations.parquet#source_year="),
+                                         F.col("annee")), F.lit(path))
+    back = spark.read.json(out)
+    return back.select(F.col("annee").cast("int"), F.col("rows_in").cast("long"), F.col("rows_out").cast("long"),
+                       F.col("retention_pct").cast("double"), "input", "output")
+
+
+def guarded_replace_load(spark: SparkSession, root: str) -> DataFrame:
+    """All yearly prices, then a load of the 2024 rows, then an empty load: the table keeps the 2024 rows."""
+    prices = materialize(yearly_prices_frame(spark, root))
+    table = f"{new_workspace(spark, 'serving')}/prix_m2_arrondissement"
+    snapshots.guarded_replace(prices, table, "000001")
+    snapshots.guarded_replace(prices.where(F.col("annee") == 2024), table, "000002")
+    snapshots.guarded_replace(prices.where(F.lit(False)), table, "000003")
+    return snapshots.read_latest_snapshot(spark, table).drop("snapshot").select(*market.PRICE_COLUMNS)
+
+
+def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Prices up to 2023 upserted with the rows from 2023 on (change set with nulled variation)."""
+    from zonemetrics.operators.tables import upsert
+
+    prices = materialize(yearly_prices_frame(spark, root)).select(*market.PRICE_COLUMNS)
+    target = prices.where(F.col("annee") <= 2023)
+    changes = prices.where(F.col("annee") >= 2023).withColumn("variation_pct", F.lit(None).cast("double"))
+    return upsert(target, changes, ["arrondissement", "annee"])
+
+
+def land_raw_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Copy every delivered raw table file into a timestamped raw snapshot, with one outcome per source.
+
+    The manifest is the list of raw tables plus the sources named in the run outcomes; a
+    source with no delivered file gets an error outcome, and the others still land.
+    """
+    from zonemetrics.sources.files import land_sources
+
+    names = ["mutations", "zones", "communes", "social_housing", "housing_blocks", "offences", "places",
+             "air_polls", "bike_readings", "listing_changes", "favourites", "run_outcomes"]
+    tables = spark.createDataFrame([(n, f"{n}.parquet") for n in names], "source string, file_name string")
+    named = (read_table(spark, root, "run_outcomes").select("source").distinct()
+             .select("source", F.concat("source", F.lit(".parquet")).alias("file_name")))
+    manifest = tables.unionByName(named)
+    return land_sources(spark, manifest, f"{root.rstrip('/')}/*.parquet",
+                        f"{new_workspace(spark, 'bronze')}/raw", snapshots.snapshot_id())
+
+
+def clean_all_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw source through its cleaner: one snapshot and one quality report per source.
+
+    Returns one row per source: source, rows written, snapshot path.
+    """
+    from zonemetrics.plans import batch
+
+    return batch.clean_all(spark, root, new_workspace(spark, "silver"))
+
+
+def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
+    """The three marts computed together and published under one snapshot id, all or nothing."""
+    from zonemetrics.plans import batch
+
+    return batch.refresh_marts(spark, root, new_workspace(spark, "marts"))
+
+
+def nightly_batch_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Raw files to clean snapshots, aggregates, star schema, marts, enriched features and a run report."""
+    from zonemetrics.plans import batch
+
+    return batch.nightly(spark, root, new_workspace(spark, "nightly"))
