@@ -12,19 +12,40 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, ordered: bool = False) -> DataFrame:
+# A scan of at least this many bytes is spread over all cores when it yields fewer tasks.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def read_table(spark: SparkSession, root: str, name: str, ordered: bool = False, spread: bool = True) -> DataFrame:
     """Read table ``name`` under ``root``.
 
     With ``ordered=True`` a struct column ``_ord`` = (file path, row index in the
     file) is added from Parquet's hidden metadata. It reproduces the table's row
     order exactly and does not depend on how the scan is split into tasks, so a
     retried task yields the same keys (unlike ``monotonically_increasing_id``).
+
+    Parquet splits by row group, so a file written with few row groups scans in
+    few tasks however many cores there are. With ``spread``, a scan of more than
+    ``SPREAD_MIN_BYTES`` that plans fewer tasks than the default parallelism is
+    redistributed round-robin right after the scan; a large table split into
+    many files or row groups is left as it is.
     """
     df = spark.read.parquet(table_path(root, name))
     if ordered:
         df = df.withColumn(ORDER_COL, file_order())
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores and _size(spark, table_path(root, name)) >= SPREAD_MIN_BYTES:
+            df = df.repartition(cores)
     return df
 
 
+def _size(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 def file_order() -> Column:
     return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
