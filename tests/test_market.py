@@ -1,4 +1,4 @@
-"""Sales cleaning and yearly prices against the reference SQL (DuckDB) over the same table."""
+"""Sales cleaning and yearly prices against the SQL statement (DuckDB) over the same table."""
 import duckdb
 import pytest
 

@@ -28,7 +28,7 @@ def zones_frame(spark):
 
 
 def brute_force(x, y, polys):
-    """Reference even-odd test with exact on-edge exclusion, first feature in file order."""
+    """Plain even-odd test with exact on-edge exclusion, first feature in file order."""
     def on_segment(px, py, a, b):
         cross = (b[0] - a[0]) * (py - a[1]) - (b[1] - a[1]) * (px - a[0])
         return cross == 0 and min(a[0], b[0]) <= px <= max(a[0], b[0]) and min(a[1], b[1]) <= py <= max(a[1], b[1])

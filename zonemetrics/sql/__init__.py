@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs compute, used to test them.
+"""SQL statements (DuckDB dialect) of what some jobs compute, used to test them.
 
 Each ``<name>.sql`` file is a complete query over the raw tables registered as
 views under their own names. ``{clean_sales}`` inside a file is replaced by the
