@@ -14,7 +14,7 @@ from zonemetrics.functions.expressions import (COMMUNE_CODE_PATTERN, FIRST_ZONE,
                                                address_key, air_band, build_address, padded_code, parse_integer,
                                                parse_number, ratio_round_half_up, round_half_even, strip_ws,
                                                zone_from_commune_code, zone_from_postcode, zone_label)
-from zonemetrics.operators.spatial import assign_zones, place_points, with_lat_lon
+from zonemetrics.operators.spatial import assign_zones, with_lat_lon
 from zonemetrics.sources.tables import ORDER_COL
 
 INDICATOR_SCHEMA = StructType([

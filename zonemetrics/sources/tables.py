@@ -34,8 +34,12 @@ def read_table(spark: SparkSession, root: str, name: str, ordered: bool = False,
     if ordered:
         df = df.withColumn(ORDER_COL, file_order())
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores and _size(spark, table_path(root, name)) >= SPREAD_MIN_BYTES:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            planned = df.rdd.getNumPartitions()
+        except Exception:  # sessions without an RDD layer (Spark Connect) keep the scan as planned
+            return df
+        if planned < cores and _size(spark, table_path(root, name)) >= SPREAD_MIN_BYTES:
             df = df.repartition(cores)
     return df
 
