@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonemetrics.llm import personal_data, secret_scan
+from zonemetrics.llm import decontamination, personal_data, secret_scan, token_files
 from zonemetrics.llm.common import read_raw
+from zonemetrics.llm.near_duplicates import find_near_duplicates
+from zonemetrics.llm.token_counts import count_tokens
 from zonemetrics.session import new_workspace
 
 
+def _tokenizer() -> str:
+    """The tokenizer of these queries, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def _listed(spans: Column, kinds) -> Column:
     """kind:start:end of each span, joined by commas."""
     names = F.array(*map(F.lit, kinds))
@@ -46,3 +55,39 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     base = F.filter("findings", lambda s: s["kind"].isin(*common))
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("findings")).alias("spans"))
+
+
+def token_counts_per_document(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of 2,048 tokens."""
+    tokens = count_tokens(F.col("text"), tokenizer or _tokenizer())
+    docs = read_raw(spark, root, "documents")
+    return (docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                        tokens.alias("n_tokens"))
+            .withColumn("over_limit", F.col("n_tokens") > 2048))
+
+
+def token_file_digests(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the corpus as packed token ids, each document closed by id 2, and read the files back.
+
+    Returns where each document starts, its length and a checksum of its ids.
+    """
+    folder = new_workspace(spark, "token-files")
+    token_files.write_token_files(read_raw(spark, root, "documents"), tokenizer or _tokenizer(), folder, end_id=2)
+    return (token_files.read_token_files(spark, folder)
+            .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document that lie in benchmark passages, and the items these come from."""
+    found = decontamination.find_matches(read_raw(spark, root, "documents"), read_raw(spark, root, "benchmark"))
+    items = F.array_compact(F.array_distinct(F.transform("matches", lambda m: m["item"])))
+    hit = decontamination.words_hit(F.col("matches"))
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort(items), ","), 256).alias("items_sha256"),
+                        (hit > 0).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of each document and the group of near-duplicates that it belongs to."""
+    found = find_near_duplicates(read_raw(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
