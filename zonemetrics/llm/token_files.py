@@ -10,6 +10,7 @@ Blocks are rows of a Parquet table: Spark's writers commit it as a whole on any
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -73,7 +74,7 @@ def unpack(words: np.ndarray) -> np.ndarray:
 
 
 def _id_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, np.uint32).tobytes()
+    return array("I", ids).tobytes()
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int | None = None,

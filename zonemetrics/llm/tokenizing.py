@@ -3,19 +3,27 @@
 Most words of a corpus repeat. When a tokenizer drops white space and never joins
 tokens across it, a text's tokens are those of its words one after the other, so each
 worker encodes a word once and looks it up afterwards. Other tokenizers get whole texts.
+
+A tokenizer file's regular expressions take most of the time, but leave a word of letters
+alone. Such words go, many at a time, through the same tokenizer without them.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import Any
 
+import numpy as np
+
 #: Characters encoded or looked up together; longer texts are cut at a space, if they may be.
 GROUP_CHARS = 4_000_000
 #: Memory for known words, counted as their length and 150 bytes of Python objects each.
-CACHE_BYTES = 150_000_000
+CACHE_BYTES = 180_000_000
+#: Words that both tokenizers must encode alike for the one without regular expressions to be used.
+_PROBES = "a Word thereof ÉTÉ ñandú Straße ŒUVRE Ωmega Привет שלום 中文 한국어 ﬁn Ǆ".split()
 
 
 def pieces(text: str, size: int = GROUP_CHARS) -> Iterator[str]:
@@ -32,7 +40,10 @@ def pieces(text: str, size: int = GROUP_CHARS) -> Iterator[str]:
 
 
 class TextEncoder:
-    """Encodes texts; ``keep`` turns the token ids of a word (or of a whole text) into what is wanted of them."""
+    """Encodes texts; ``keep`` turns the token ids of a word (or of a whole text) into what is wanted of them.
+
+    What it gives for two texts in a row must be the sum (``+``) of what it gives for each.
+    """
 
     def __init__(self, path: str, keep: Callable[[Any], Any]) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
@@ -44,25 +55,76 @@ class TextEncoder:
         self.keep, self.known, self.room = keep, {}, CACHE_BYTES
         alone = self._ids(["a", "b"])
         self.by_word = self._ids(["a b", " a  b ", "a\nb", ""]) == [sum(alone, [])] * 3 + [[]]
+        self.plain = self._without_patterns()
+        if self.plain and self._ids(_PROBES) != self._plain_ids(_PROBES):
+            self.plain = None
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        self.folds = self._ids([letters.upper()]) == self._ids([letters])
+        self.ends = "".join(c for c in ",." if self.plain and self._ids(["a" + c, "é" + c]) == [
+            sum(self._ids([letter, c]), []) for letter in "aé"])
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _without_patterns(self) -> Any:
+        """The tokenizer with a split at white space instead of its patterns.
+
+        None if it isn't made of such steps, or has no tokens of its own for the ends of words.
+        """
+        config = json.loads(self.tokenizer.to_str())
+        normalizer, splitter = config["normalizer"] or {}, config["pre_tokenizer"] or {}
+        suffix = config["model"].get("end_of_word_suffix")
+        if not (self.by_word and suffix and "normalizers" in normalizer and "pretokenizers" in splitter):
+            return None
+        self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        normalizer["normalizers"] = [x for x in normalizer["normalizers"] if "pattern" not in x]
+        splitter["pretokenizers"] = [{"type": "WhitespaceSplit"},
+                                     *(x for x in splitter["pretokenizers"] if "pattern" not in x)]
+        return type(self.tokenizer).from_str(json.dumps(config))
+
+    def _plain_ids(self, words: list[str]) -> list[list[int]]:
+        """Ids of words that have only letters."""
+        found = []
+        lines = [words[at:at + 1000] for at in range(0, len(words), 1000)]
+        encodings = self.plain.encode_batch_fast(list(map(" ".join, lines)), add_special_tokens=False)
+        for encoded in encodings:
+            ids, start = encoded.ids, 0
+            for end in (np.flatnonzero(self.closing[ids]) + 1).tolist():
+                found.append(ids[start:end])
+                start = end
+        return found
+
     def _units(self, piece: str) -> list[str]:
         return piece.replace("\n", " ").split(" ") if self.by_word else [piece]
 
-    def _learn(self, words: Iterable[str]) -> None:
-        batch: list[str] = []
-        chars = 0
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words and remember them.
+
+        A word of letters that ends in a comma or a stop has the tokens of both parts.
+        """
+        letters: set[str] = set()
+        derived, others = [], []
         for word in words:
-            batch.append(word)
-            chars += len(word) + 10
-            if chars > GROUP_CHARS // 10:
-                self.known.update(zip(batch, map(self.keep, self._ids(batch)), strict=True))
-                self.room -= sum(map(len, batch)) + 150 * len(batch)
-                batch, chars = [], 0
-        self.known.update(zip(batch, map(self.keep, self._ids(batch)), strict=True))
-        self.room -= sum(map(len, batch)) + 150 * len(batch)
+            core = word[:-1] if word and word[-1] in self.ends else word
+            if self.folds and core.isascii():
+                core = core.lower()
+            # lower case may turn a letter into a letter and a mark
+            if not (self.plain and core.isalpha() and core.lower().isalpha()):
+                others.append(word)
+                continue
+            if core not in self.known:
+                letters.add(core)
+            if core != word:
+                derived.append((word, core))
+        others += self.ends
+        self.known.update(zip(others, map(self.keep, self._ids(others)), strict=True))
+        if letters:
+            plain = list(letters)
+            self.known.update(zip(plain, map(self.keep, self._plain_ids(plain)), strict=True))
+        for word, core in derived:
+            self.known[word] = self.known[core] + self.known[word[-1]] if word[-1] in self.ends else self.known[core]
+        self.room -= sum(map(len, words)) + 150 * (len(words) + len(letters) // 4)
 
     def encode(self, texts: Iterable[str]) -> Iterator[tuple[int, Iterable[Any]]]:
         """(place of the text, what is kept of its next part's words), in order; a long text has several parts."""
@@ -78,9 +140,11 @@ class TextEncoder:
         yield from self._look_up(group)
 
     def _look_up(self, group: list[tuple[int, list[str]]]) -> Iterator[tuple[int, Iterable[Any]]]:
-        if self.room < 0:
-            self.known, self.room = {}, CACHE_BYTES
-        self._learn(set().union(*(units for _, units in group)).difference(self.known))
+        words = set().union(*(units for _, units in group))
+        if self.room < 0:  # forget all but the words in use
+            self.known = {word: self.known[word] for word in words if word in self.known}
+            self.room = CACHE_BYTES - sum(map(len, self.known)) - 150 * len(self.known)
+        self._learn(words.difference(self.known))
         for i, units in group:
             yield i, map(self.known.__getitem__, units)
 
