@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,3 +69,24 @@ def find_spans(text: Column, pattern: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     return let(found, lambda m: F.when(F.size(m) > 0, let(F.split(text, pattern, -1), lambda gaps: place(gaps, m)))
                .otherwise(F.array().cast("array<struct<start:bigint,end:bigint,match:string>>")))
+
+
+def sample_slices(rows: DataFrame, label_col: str, text_col: str, texts: int, chars: int) -> list[tuple[Any, int, list[str]]]:
+    """For each label: its number of rows, and slices of at most ``texts`` different texts.
+
+    The choice depends only on the texts, so it is the same on every run. Rows without a
+    label or a text don't count. The result is bounded by the number of labels.
+    """
+    known = (rows.select(F.col(label_col).alias("label"), F.col(text_col).alias("text"))
+             .where("label is not null and text is not null").withColumn("hash", F.xxhash64("text")))
+    # the least hash of each of so many classes of hashes: map-side aggregation, whatever a label's share
+    chosen = (known.groupBy("label", F.pmod("hash", F.lit(texts)).alias("class"))
+              .agg(F.min("hash").alias("hash"), F.count("*").alias("rows")).drop("class"))
+    start = F.pmod("hash", F.greatest(F.length("text") - chars, F.lit(1))).cast("int") + 1
+    taken = (known.join(F.broadcast(chosen), ["label", "hash"])
+             .groupBy("label", "hash").agg(F.first("rows").alias("rows"),
+                                           F.min(F.substring("text", start, F.lit(chars))).alias("slice")))
+    found: dict[Any, list] = {}
+    for row in sorted(taken.collect(), key=lambda r: r["hash"]):
+        found.setdefault(row["label"], []).append(row)
+    return [(label, sum(r["rows"] for r in chosen), [r["slice"] for r in chosen]) for label, chosen in found.items()]

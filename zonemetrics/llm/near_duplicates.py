@@ -138,3 +138,16 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     known = store(rooted.join(groups, "root").select("fp", "component_id"), "groups")
     return prints.join(known, "fp").select(F.col("id").alias(id_col), "fp", "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The row with the smallest key of each near-duplicate group, with all its columns.
+
+    Rows without a key get one from their text, behind all others, so a group without keys
+    keeps one row too. Of rows with the same key one stays.
+    """
+    behind = F.xxhash64(F.col(text_col)).bitwiseAND(F.lit((1 << 61) - 1)) + F.lit(1 << 62)
+    keyed = docs.withColumn("_key", F.coalesce(F.col(id_col).cast("long"), behind))
+    groups = find_near_duplicates(keyed, "_key", text_col)
+    kept = groups.where("_key = component_id").select("_key").distinct()
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)

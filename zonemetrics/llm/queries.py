@@ -7,10 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonemetrics.llm import decontamination, personal_data, secret_scan, token_files
+from zonemetrics.llm import (
+    decontamination,
+    language_id,
+    mixing,
+    personal_data,
+    quality,
+    secret_scan,
+    token_files,
+)
 from zonemetrics.llm.common import read_raw
 from zonemetrics.llm.near_duplicates import find_near_duplicates
 from zonemetrics.llm.token_counts import count_tokens
+from zonemetrics.llm.top_products import top_products
 from zonemetrics.session import new_workspace
 
 
@@ -66,17 +75,22 @@ def token_counts_per_document(spark: SparkSession, root: str, tokenizer: str | N
             .withColumn("over_limit", F.col("n_tokens") > 2048))
 
 
-def token_file_digests(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
-    """Write the corpus as packed token ids, each document closed by id 2, and read the files back.
+def write_and_digest(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Write documents as packed token ids, each closed by id 2, and read the files back.
 
     Returns where each document starts, its length and a checksum of its ids.
     """
-    folder = new_workspace(spark, "token-files")
-    token_files.write_token_files(read_raw(spark, root, "documents"), tokenizer or _tokenizer(), folder, end_id=2)
-    return (token_files.read_token_files(spark, folder)
+    folder = new_workspace(docs.sparkSession, "token-files")
+    token_files.write_token_files(docs, tokenizer or _tokenizer(), folder, end_id=2)
+    return (token_files.read_token_files(docs.sparkSession, folder)
             .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
 
 
+def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
+    """The whole corpus as packed token files: place, length and checksum of each document."""
+    return write_and_digest(read_raw(spark, root, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Words of each document that lie in benchmark passages, and the items these come from."""
     found = decontamination.find_matches(read_raw(spark, root, "documents"), read_raw(spark, root, "benchmark"))
@@ -91,3 +105,39 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of each document and the group of near-duplicates that it belongs to."""
     found = find_near_duplicates(read_raw(spark, root, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def top_inner_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth vector."""
+    vectors = read_raw(spark, root, "embeddings")
+    return top_products(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def _fold(folds: int) -> Column:
+    """Which of so many folds a document belongs to."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, by a model that never sees the fold held out for its test."""
+    docs = read_raw(spark, root, "documents").select("doc_id", "text")
+    labels = read_raw(spark, root, "labels").select("doc_id", "quality")
+    model = quality.learn_quality(docs.where(_fold(5) != 0).join(labels, "doc_id"))
+    score = quality.quality_score(F.col("text"), spark.sparkContext.broadcast(model))
+    return (docs.select("doc_id", (_fold(5) == 0).alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, by samples that leave out the fold held out for its test."""
+    docs = read_raw(spark, root, "documents")
+    languages = language_id.learn_languages(docs.where(_fold(4) != 2))
+    return (docs.select("doc_id", (_fold(4) == 2).alias("held_out"),
+                        language_id.identify_language(F.col("text"), languages).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents drawn so that sources, languages and topics have tempered shares of all words."""
+    drawn = mixing.mix(read_raw(spark, root, "documents"))
+    return drawn.select("doc_id", "source", "lang", "topic", "probability")
