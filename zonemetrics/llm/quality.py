@@ -109,10 +109,19 @@ def train(texts: Sequence[str], good: Sequence[bool], seed: int = 0) -> tuple[np
     return vectors @ (layer[:, 1] - layer[:, 0]), float(bias[1] - bias[0])
 
 
-def learn_quality(docs: DataFrame, text_col: str = "text", label_col: str = "quality") -> tuple[np.ndarray, float]:
-    """Train on a bounded sample of the rows that have a label (0 or 1) and a text."""
-    rows = sample_slices(docs, label_col, text_col, SAMPLE_TEXTS, SAMPLE_CHARS)
-    pairs = [(text, label == 1) for label, _, texts in sorted(rows, key=lambda r: r[0]) for text in texts]
+def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  label_col: str = "quality") -> tuple[np.ndarray, float]:
+    """Train on a bounded sample of the rows of ``labels`` (0 or 1) whose text is in ``docs``.
+
+    The sample is chosen among the labels, so no texts but the chosen ones are moved.
+    """
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where(
+        "id is not null and label is not null").withColumn("hash", F.xxhash64("id"))
+    chosen = known.groupBy("label", F.pmod("hash", F.lit(SAMPLE_TEXTS)).alias("class")).agg(F.min("hash").alias("hash"))
+    sample = known.join(F.broadcast(chosen), ["label", "hash"]).select("id", "label")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
+    rows = sample_slices(texts, "label", "text", SAMPLE_TEXTS, SAMPLE_CHARS)
+    pairs = [(text, label == 1) for label, _, slices in sorted(rows, key=lambda r: r[0]) for text in slices]
     return train([t for t, _ in pairs], [g for _, g in pairs])
 
 

@@ -122,7 +122,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, by a model that never sees the fold held out for its test."""
     docs = read_raw(spark, root, "documents").select("doc_id", "text")
     labels = read_raw(spark, root, "labels").select("doc_id", "quality")
-    model = quality.learn_quality(docs.where(_fold(5) != 0).join(labels, "doc_id"))
+    model = quality.learn_quality(docs, labels.where(_fold(5) != 0))
     score = quality.quality_score(F.col("text"), spark.sparkContext.broadcast(model))
     return (docs.select("doc_id", (_fold(5) == 0).alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))

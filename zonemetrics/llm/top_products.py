@@ -121,7 +121,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, scale: int = 64,
         return (pairs.join(blocks.select("place", "ids", "data"), "place")
                 .select("block", "queries", "least", "ids", "data").mapInArrow(search, _FOUND))
 
-    first = store(visit(asked.withColumn("place", F.lit(1)).withColumn("least", F.lit(None).cast("binary"))), "first-scores")
+    first = store(visit(asked.withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(1)))).withColumn("least", F.lit(None).cast("binary"))), "first-scores")
     lowest = (first.select("block", F.explode("found").alias("f")).groupBy("block", "f.query_id")
               .agg(F.min("f.score").alias("score"), F.count("*").alias("n"))
               .groupBy("block").agg(F.count("*").alias("known"), F.min(F.when(F.col("n") == k, F.col("score"))
