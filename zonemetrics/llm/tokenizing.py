@@ -19,9 +19,9 @@ from typing import Any
 import numpy as np
 
 #: Characters encoded or looked up together; longer texts are cut at a space, if they may be.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 1_000_000
 #: Memory for known words, counted as their length and 150 bytes of Python objects each.
-CACHE_BYTES = 180_000_000
+CACHE_BYTES = 120_000_000
 #: Words that both tokenizers must encode alike for the one without regular expressions to be used.
 _PROBES = "a Word thereof ÉTÉ ñandú Straße ŒUVRE Ωmega Привет שלום 中文 한국어 ﬁn Ǆ".split()
 
