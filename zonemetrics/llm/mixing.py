@@ -87,20 +87,31 @@ def inclusion(cells: DataFrame) -> DataFrame:
     return cells.withColumn("probability", F.col("weight") / F.col("tokens") / most)
 
 
-def mix(docs: DataFrame, power: float = 0.9, targets: DataFrame | None = None,
-        seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _draw(docs: DataFrame, power: float, targets: DataFrame | None, seed: int, id_col: str, text_col: str) -> DataFrame:
+    """The drawn rows, whole in column ``row``, with ``topic`` and ``probability``."""
+    labelled = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                           *(F.col(m) for m in MARGINS if m != "topic"),
+                           topic_of(F.coalesce(F.col(text_col), F.lit(""))).alias("topic"))
+    cells = store(count_cells(labelled, F.regexp_count("text", F.lit(r"\S+"))), "token-cells")
+    targets = store(tempered_targets(cells, power), "targets") if targets is None else targets
+    chances = store(inclusion(rake(cells, targets)).select(*(f"_{m}" for m in MARGINS), "probability"), "inclusion")
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "text"), 11) / float(1 << 53)
+    return (labelled.where(F.col("text").rlike(r"\S")).select("*", *_cell(MARGINS))
+            .join(chances, [f"_{m}" for m in MARGINS]).where(place < F.col("probability"))
+            .select("row", "topic", "probability"))
+
+
+def mix(docs: DataFrame, power: float = 0.9, targets: DataFrame | None = None, seed: int = 0,
+        id_col: str = "doc_id", text_col: str = "text", explain: bool = False) -> DataFrame:
     """A sample of ``docs`` whose words meet the targets by source, language and topic.
 
-    Adds ``topic`` and ``probability``. ``targets`` has margin, value (with a leading ``=``) and
-    share; without it, today's shares to the ``power`` are aimed at. Nulls in a margin are a
-    value of their own. Texts without words weigh nothing and are left out. Rows that are equal
-    in key and text are drawn together. ``docs`` may have any other columns.
+    ``targets`` has margin, value (with a leading ``=``) and share; without it, today's shares
+    to the ``power`` are aimed at. Nulls in a margin are a value of their own. Texts without
+    words weigh nothing and are left out. Rows that are equal in key and text are drawn
+    together. With ``explain``, columns ``topic`` and ``probability`` are added, or replaced.
     """
-    labelled = docs.withColumn("topic", topic_of(F.coalesce(F.col(text_col), F.lit(""))))
-    cells = store(count_cells(labelled, F.regexp_count(F.col(text_col), F.lit(r"\S+"))), "token-cells")
-    targets = store(tempered_targets(cells, power), "targets") if targets is None else targets
-    chances = store(inclusion(rake(cells, targets)).select(*(f"_{m}" for m in MARGINS), "probability"), "inclusion")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 11) / float(1 << 53)
-    return (labelled.where(F.col(text_col).rlike(r"\S")).select("*", *_cell(MARGINS))
-            .join(chances, [f"_{m}" for m in MARGINS]).where(draw < F.col("probability"))
-            .select(*labelled.columns, "probability"))
+    drawn = _draw(docs, power, targets, seed, id_col, text_col)
+    if not explain:
+        return drawn.select("row.*")
+    return drawn.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in ("topic", "probability")),
+                        "topic", "probability")

@@ -25,6 +25,8 @@ GRAMS = (2, 3, 4)
 #: Labelled texts per class used for training, and characters taken from each.
 SAMPLE_TEXTS, SAMPLE_CHARS = 2000, 2000
 EPOCHS, RATE = 8, 0.5
+#: A small sample is gone through more often, until so many steps are made.
+LEAST_STEPS = 15_000
 CHUNK = 1_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -91,8 +93,9 @@ def train(texts: Sequence[str], good: Sequence[bool], seed: int = 0) -> tuple[np
         if len(found):
             used, counts = np.unique(found, return_counts=True)
             rows.append((used, counts / len(found), int(label)))
-    steps, step = EPOCHS * len(rows), 0
-    for _ in range(EPOCHS):
+    epochs = max(EPOCHS, LEAST_STEPS // max(len(rows), 1)) if rows else 0
+    steps, step = epochs * len(rows), 0
+    for _ in range(epochs):
         for i in random.permutation(len(rows)):
             used, shares, label = rows[i]
             rate = RATE * (1 - step / steps)

@@ -71,7 +71,7 @@ def scan_versions(versions: DataFrame, ledger: str, text_col: str = "text") -> D
     (unseen.select("blob", F.lit(RULE_VERSION).alias("rule_version"), scan_text(F.col("text")).alias("findings"))
      .write.mode("append").parquet(ledger))
 
-    found = known().where(F.size("findings") > 0).select("blob", "findings")
-    rows = versions.withColumn("blob", content_address(F.col(text_col))).drop(text_col)
+    found = known().where(F.size("findings") > 0).select(F.col("blob").alias("_blob"), "findings")
+    rows = versions.withColumn("_blob", content_address(F.col(text_col))).drop(text_col, "findings")
     empty = F.array().cast(found.schema["findings"].dataType)
-    return rows.join(found, "blob", "left").withColumn("findings", F.coalesce("findings", empty)).drop("blob")
+    return rows.join(found, "_blob", "left").withColumn("findings", F.coalesce("findings", empty)).drop("_blob")
