@@ -83,7 +83,7 @@ def test_partitioning_does_not_change_result(spark):
     zones = zones_frame(spark)
     df = spark.createDataFrame([(i * 0.37, j * 0.41) for i in range(30) for j in range(30)], "lon double, lat double")
     a = spatial.assign_zones(df.repartition(1), "lon", "lat", zones).orderBy("lon", "lat").collect()
-    b = spatial.assign_zones(df.repartition(7), "lon", "lat", zones, max_broadcast_entries=0) \
+    b = spatial.assign_zones(df.repartition(7), "lon", "lat", zones, band_height=0.01) \
         .orderBy("lon", "lat").collect()
     assert a == b
 

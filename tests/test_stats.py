@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from zonemetrics.operators.stats import banded_median, exact_median
+from zonemetrics.operators.stats import exact_median
 
 
 def python_median(values):
@@ -11,7 +11,7 @@ def python_median(values):
     return v[n // 2] if n % 2 else (v[n // 2 - 1] + v[n // 2]) / 2
 
 
-def test_banded_median_equals_exact(spark):
+def test_exact_median(spark):
     rnd = random.Random(7)
     rows = []
     for g in range(6):
@@ -24,15 +24,12 @@ def test_banded_median_equals_exact(spark):
     for g, v in rows:
         if v is not None:
             expected.setdefault(g, []).append(v)
-    banded = {r.g: r.m for r in banded_median(df, ["g"], "v", "m", accuracy=100).collect()}
-    builtin = {r.g: r.m for r in exact_median(df, ["g"], "v", "m").collect()}
-    assert set(banded) == set(expected) == set(builtin)
-    for g, values in expected.items():
-        assert banded[g] == python_median(values)
-        assert abs(builtin[g] - python_median(values)) < 1e-9
-
-
-def test_exact_median_switches_plan_on_group_size(spark):
-    df = spark.range(0, 2001).select(F.lit(1).alias("g"), F.col("id").cast("double").alias("v"))
-    out = exact_median(df, ["g"], "v", "m", count_col="n", max_in_task=100).collect()
-    assert out[0].m == 1000.0 and out[0].n == 2001
+    found = {r.g: r.m for r in exact_median(df, ["g"], "v", "m").collect()}
+    assert found == {g: python_median(values) for g, values in expected.items()}
+
+
+def test_exact_median_of_one_large_group_and_of_equal_values(spark):
+    df = spark.range(0, 20_000).select(F.lit(1).alias("g"), (F.col("id") - 9_000).cast("double").alias("v"))
+    df = df.union(spark.range(0, 4_000).select(F.lit(2), F.lit(7.5))).union(spark.createDataFrame([(3, -2.0), (3, 5.0)], "g int, v double"))
+    out = {r.g: (r.m, r.n) for r in exact_median(df, ["g"], "v", "m", count_col="n").collect()}
+    assert out == {1: (999.5, 20_000), 2: (7.5, 4_000), 3: (1.5, 2)}

@@ -14,21 +14,23 @@ The join works in three steps, all in DataFrame code:
    hole of that polygon and on none of its edges is strictly contained.
 
 The result is one row per input point with no aggregation afterwards, so the
-same code serves batch and streaming inputs. The band index is broadcast when a
-size check says it is small; otherwise it is joined by shuffle on the band id.
+same code serves batch and streaming inputs. Most points lie in cells that no edge
+crosses; these are answered once per cell when the index is built. The index is stored,
+so Spark chooses the join from its real size.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemetrics.functions.expressions import parse_lat_lon, parse_number
+from zonemetrics.session import store
 
 # Height of a latitude band in degrees (about 220 m). A band lists every edge it overlaps.
 DEFAULT_BAND_HEIGHT = 0.002
-# Broadcast the band index only up to this many (band, edge) entries (~60 bytes each).
-DEFAULT_MAX_BROADCAST_ENTRIES = 1_000_000
 
 EDGE_SCHEMA = "struct<fpos:int,zone:int,part:int,ring:int,x1:double,y1:double,x2:double,y2:double>"
 
@@ -104,17 +106,32 @@ def band_index(zones: DataFrame, band_height: float = DEFAULT_BAND_HEIGHT) -> Da
     return banded.groupBy("_zband").agg(F.collect_list("edge").alias("_edges"))
 
 
-def index_entries(index: DataFrame) -> int:
-    """Total (band, edge) entries of a band index: the size check before broadcasting it."""
-    row = index.agg(F.coalesce(F.sum(F.size("_edges")), F.lit(0)).alias("n")).first()
-    return int(row["n"])
+class ZoneIndex(NamedTuple):
+    """Edges per latitude band, and the answer for every cell that no edge crosses."""
+    bands: DataFrame
+    cells: DataFrame
+    size: float
+
+
+def prepare_index(zones: DataFrame, size: float = DEFAULT_BAND_HEIGHT) -> ZoneIndex:
+    """Build and store the index of the districts; pass it on where several steps locate points."""
+    polygons = parse_polygons(zones)
+    bands = store(band_index(zones, size), "zone-bands")
+    boxes = polygon_edges(polygons).select(
+        *(F.floor(f(a, b) / F.lit(size)).alias(name) for name, f, a, b in (
+            ("x_lo", F.least, "x1", "x2"), ("x_hi", F.greatest, "x1", "x2"),
+            ("y_lo", F.least, "y1", "y2"), ("y_hi", F.greatest, "y1", "y2"))), "fpos", "part")
 
+    def cells_of(frame: DataFrame) -> DataFrame:
+        rows = frame.select("x_lo", "x_hi", F.explode(F.sequence("y_lo", "y_hi")).alias("_y"))
+        return rows.select(F.explode(F.sequence("x_lo", "x_hi")).alias("_x"), "_y").distinct()
 
-def prepare_index(zones: DataFrame, band_height: float = DEFAULT_BAND_HEIGHT,
-                  max_broadcast_entries: int = DEFAULT_MAX_BROADCAST_ENTRIES) -> tuple[DataFrame, bool]:
-    """Build the band index and decide, from its measured size, whether to broadcast it."""
-    index = band_index(zones, band_height)
-    return index, index_entries(index) <= max_broadcast_entries
+    whole = boxes.groupBy("fpos", "part").agg(*(f(c).alias(c) for c, f in (
+        ("x_lo", F.min), ("x_hi", F.max), ("y_lo", F.min), ("y_hi", F.max))))
+    clear = cells_of(whole).join(cells_of(boxes), ["_x", "_y"], "left_anti")
+    centres = clear.select("_x", "_y", ((F.col("_x") + 0.5) * size).alias("x"), ((F.col("_y") + 0.5) * size).alias("y"))
+    cells = _test_edges(centres, "x", "y", bands, F.col("_y"), "_cell_zone").drop("x", "y")
+    return ZoneIndex(bands, store(cells, "zone-cells"), size)
 
 
 _CROSSING = ("((e.y1 > {y}) <> (e.y2 > {y})) AND "
@@ -124,21 +141,30 @@ _ON_EDGE = ("((e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1)) = 0 A
             "{y} >= least(e.y1, e.y2) AND {y} <= greatest(e.y1, e.y2)")
 
 
-def assign_zones(points: DataFrame, lon: str, lat: str, zones: DataFrame, out: str = "arrondissement",
-                 band_height: float = DEFAULT_BAND_HEIGHT,
-                 max_broadcast_entries: int = DEFAULT_MAX_BROADCAST_ENTRIES,
-                 index: tuple[DataFrame, bool] | None = None) -> DataFrame:
+def assign_zones(points: DataFrame, lon: str, lat: str, zones: DataFrame | ZoneIndex | None, out: str = "arrondissement",
+                 band_height: float = DEFAULT_BAND_HEIGHT, index: ZoneIndex | None = None) -> DataFrame:
     """Add column ``out``: the id of the first feature (in feature_pos order) strictly containing
     the point (``lon``, ``lat``); null for null coordinates or points outside every feature.
 
-    Works on batch and streaming ``points`` alike (a stream-static left join).
+    ``zones`` may be an index already prepared, also under ``index``.
+    Works on batch and streaming ``points`` alike (stream-static left joins). A point in a cell
+    that no edge crosses has the cell's answer; only the others are tested against edges.
     """
-    idx, small = index if index is not None else prepare_index(zones, band_height, max_broadcast_entries)
-    right = F.broadcast(idx) if small else idx
+    index = index or (zones if isinstance(zones, ZoneIndex) else prepare_index(zones, band_height))
+    place = [F.when(F.col(lon).isNotNull() & F.col(lat).isNotNull(), F.floor(F.col(c) / F.lit(index.size)))
+             for c in (lon, lat)]
+    cells = index.cells.withColumn("_clear", F.lit(True))
+    looked_up = (points.withColumn("_px", place[0]).withColumn("_py", place[1])
+                 .join(cells, (F.col("_px") == F.col("_x")) & (F.col("_py") == F.col("_y")), "left"))
+    tested = _test_edges(looked_up, lon, lat, index.bands, F.when(F.col("_clear").isNull(), F.col("_py")), "_edge_zone")
+    found = F.when(F.col("_clear"), F.col("_cell_zone")).otherwise(F.col("_edge_zone"))
+    return tested.withColumn(out, found).drop("_px", "_py", "_x", "_y", "_clear", "_cell_zone", "_edge_zone")
+
+
+def _test_edges(points: DataFrame, lon: str, lat: str, bands: DataFrame, band: Column, out: str) -> DataFrame:
+    """Add ``out`` by the even-odd rule over the edges of ``band``; null where ``band`` is."""
     x, y = f"`{lon}`", f"`{lat}`"
-    pts = points.withColumn(
-        "_pband", F.when(F.col(lon).isNotNull() & F.col(lat).isNotNull(), F.floor(F.col(lat) / F.lit(band_height))))
-    joined = pts.join(right, pts["_pband"] == right["_zband"], "left")
+    joined = points.withColumn("_pband", band).join(bands, F.col("_pband") == F.col("_zband"), "left")
     crossing = _CROSSING.format(x=x, y=y)
     on_edge = _ON_EDGE.format(x=x, y=y)
     joined = joined.withColumn(

@@ -1,12 +1,9 @@
 """Per-group medians that stay distributed when one group holds a large share of the rows.
 
-Spark's exact ``median`` keeps every distinct value of a group in one task's
-memory. :func:`exact_median` instead narrows each group to a thin band around
-its middle with a bounded-size quantile sketch, counts the rows below and inside
-the band with partial (map-side) aggregation, and ranks only the band's rows.
-The band holds about ``6 / accuracy`` of the group, so even a group with a third
-of all rows ranks only a small slice in one task. Groups where the sketch's
-guarantee does not hold fall back to the built-in exact median.
+Spark's exact ``median`` keeps every distinct value of a group in one task's memory.
+:func:`exact_median` counts equal values first, map-side, then sums these counts over
+narrow ranges of values to find the range that holds the middle, and orders only the
+distinct values of that range. One path serves all sizes, and nothing runs beforehand.
 """
 
 from __future__ import annotations
@@ -15,64 +12,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
-# Largest group whose values the built-in exact median may hold in one task.
-DEFAULT_MAX_IN_TASK = 2_000_000
+# Ranges per factor of e in the value: each spans a five-hundredth of its value.
+RANGES = 512
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median",
-                 count_col: str | None = None, accuracy: int = DEFAULT_ACCURACY,
-                 max_in_task: int = DEFAULT_MAX_IN_TASK) -> DataFrame:
-    """Exact median of non-null ``value`` per group of ``keys``; even counts average the middle two.
-
-    A size check on the largest group chooses the plan: when every group has at
-    most ``max_in_task`` values, Spark's built-in exact median (one partial
-    aggregation) is used; otherwise :func:`banded_median`, which never gathers a
-    whole group in one task. Callers should pass a materialised ``df``: the check
-    is one extra aggregation over it.
-    """
-    v = df.where(F.col(value).isNotNull())
-    largest = v.groupBy(*keys).count().agg(F.max("count").alias("m")).first()["m"]
-    if largest is None or largest <= max_in_task:
-        aggs = [F.median(F.col(value).cast("double")).alias(out)]
-        if count_col:
-            aggs.append(F.count("*").alias(count_col))
-        return v.groupBy(*keys).agg(*aggs)
-    return banded_median(df, keys, value, out, count_col, accuracy)
-
-
-def banded_median(df: DataFrame, keys: list[str], value: str, out: str = "median",
-                 count_col: str | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                 count_col: str | None = None) -> DataFrame:
     """Exact median of non-null ``value`` per group of ``keys``; even counts average the middle two.
 
     Returns ``keys`` + ``out`` (+ ``count_col``, the number of non-null values, when given).
-    Groups with no non-null value are absent.
+    Groups with no non-null value are absent, as are rows with a null key.
     """
     v = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    margin = 2.0 / accuracy
-    sketch = (v.groupBy(*keys)
-              .agg(F.count("*").alias("_n"),
-                   F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"))
-              .select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")))
-    tagged = v.join(sketch, keys)
-    counts = (tagged.groupBy(*keys, "_n", "_lo", "_hi")
-              .agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-                   F.count_if(F.col("_v").between(F.col("_lo"), F.col("_hi"))).alias("_mid"))
-              .withColumn("_k1", F.expr("(_n + 1) div 2"))
-              .withColumn("_k2", F.expr("_n div 2 + 1")))
-    ok = (F.col("_below") < F.col("_k1")) & (F.col("_k2") <= F.col("_below") + F.col("_mid"))
-    good = counts.where(ok).select(*keys, "_below", "_k1", "_k2")
-    band = (tagged.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-            .select(*keys, "_v").join(good, keys))
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_v")) + F.col("_below")
-    picked = (band.withColumn("_r", rank)
-              .where((F.col("_r") == F.col("_k1")) | (F.col("_r") == F.col("_k2")))
-              .groupBy(*keys).agg(((F.min("_v") + F.max("_v")) / F.lit(2.0)).alias(out)))
-    fallback = (v.join(counts.where(~ok).select(*keys), keys, "left_semi")
-                .groupBy(*keys).agg(F.median("_v").alias(out)))
-    result = picked.unionByName(fallback)
+    counted = v.groupBy(*keys, "_v").agg(F.count("*").alias("_n")).withColumn(
+        "_range", F.signum("_v") * F.floor(F.log1p(F.abs("_v")) * RANGES))
+    in_order = Window.partitionBy(*keys).orderBy("_range")
+    ranges = (counted.groupBy(*keys, "_range").agg(F.sum("_n").alias("_n"))
+              .withColumn("_below", F.sum("_n").over(in_order) - F.col("_n"))
+              .withColumn("_all", F.sum("_n").over(Window.partitionBy(*keys)))
+              .withColumn("_k1", F.expr("(_all + 1) div 2")).withColumn("_k2", F.expr("_all div 2 + 1")))
+    middle = (ranges.where((F.col("_below") < F.col("_k2")) & (F.col("_below") + F.col("_n") >= F.col("_k1")))
+              .select(*keys, "_range", "_below", "_all", "_k1", "_k2"))
+    last = F.col("_below") + F.sum("_n").over(Window.partitionBy(*keys, "_range").orderBy("_v"))
+    picked = (counted.join(middle, [*keys, "_range"]).withColumn("_last", last)
+              .where((F.col("_last") >= F.col("_k1")) & (F.col("_last") - F.col("_n") < F.col("_k2"))))
+    aggs = [((F.min("_v") + F.max("_v")) / F.lit(2.0)).alias(out)]
     if count_col:
-        result = result.join(sketch.select(*keys, F.col("_n").alias(count_col)), keys)
-    return result
+        aggs.append(F.first("_all").alias(count_col))
+    return picked.groupBy(*keys).agg(*aggs)
 
 
 def approx_median(df: DataFrame, keys: list[str], value: str, out: str = "median_approx",

@@ -79,7 +79,7 @@ def clean_all(spark: SparkSession, root: str, ws: str, sid: str | None = None) -
             path, rows = step()
             outcomes.append(("silver", name, "success", rows, time.time() - started, path))
         except Exception as exc:  # one failing source must not stop the others
-            outcomes.append(("silver", name, "error", None, time.time() - started, str(exc)[:500]))
+            outcomes.append(("silver", name, "error", None, time.time() - started, str(exc)))
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
 
@@ -154,7 +154,7 @@ def nightly(spark: SparkSession, root: str, ws: str) -> DataFrame:
             path, rows = step()
             outcomes.append(("gold", name, "success", rows, time.time() - started, path))
         except Exception as exc:  # record and continue with the other outputs
-            outcomes.append(("gold", name, "error", None, time.time() - started, str(exc)[:500]))
+            outcomes.append(("gold", name, "error", None, time.time() - started, str(exc)))
     result = spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
     summary = runs.run_summary(result.select(
         F.lit(1).cast("long").alias("run_id"), "stage", F.current_timestamp().alias("started_at"),

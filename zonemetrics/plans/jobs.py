@@ -1,8 +1,9 @@
 """Jobs: each takes a SparkSession and the folder holding the raw tables and returns a DataFrame.
 
-Jobs that must leave something behind (snapshots, reports, sinks) write under
-a fresh folder below the session's checkpoint root (``spark.checkpoint.dir``),
-then return what they wrote, read back from storage.
+Tables that later runs go on from (yearly prices, the star schema, typology, indicators,
+the run log, published features) are kept per input folder below ``table_root``. Other
+output goes to a fresh folder below the checkpoint root (``spark.checkpoint.dir``) and is
+returned as read back from storage.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 
 from zonemetrics.operators import favourites, indicators, listings, market, runs, sales, serving
 from zonemetrics.operators.spatial import zone_centres
-from zonemetrics.session import materialize, new_workspace
+from zonemetrics.session import materialize, new_workspace, table_root
 from zonemetrics.streaming import feeds
 from zonemetrics.sources import snapshots
-from zonemetrics.sources.tables import read_table
+from zonemetrics.sources.tables import read_table, table_path
 
 YEARS = [2019, 2020, 2021, 2022, 2023, 2024]
 
@@ -33,8 +34,7 @@ def clean_sales(spark: SparkSession, root: str) -> DataFrame:
     sid = snapshots.snapshot_id()
     path = snapshots.write_snapshot(clean, f"{ws}/sales", sid)
     write_quality_reports(report, f"{ws}/sales_reports/snapshot={sid}",
-                          F.concat(F.lit(f"{root.rstrip('/')}/mutations.parquet#source_year="), F.col("annee")),
-                          F.lit(path))
+                          F.lit(table_path(root, "mutations")), F.lit(path))
     return spark.read.parquet(path)
 
 
@@ -46,8 +46,11 @@ def write_quality_reports(report: DataFrame, out: str, input_path, output_path)
 
 
 def sales_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per source year: rows each cleaning step removed or changed."""
-    return _clean(spark, root)[1]
+    """Per source year: rows each cleaning step removed or changed; also written as one JSON document per year."""
+    report = materialize(_clean(spark, root)[1])
+    out = f"{table_root(spark, root)}/sales_reports/snapshot={snapshots.snapshot_id()}"
+    write_quality_reports(report, out, F.lit(table_path(root, "mutations")), F.lit(None).cast("string"))
+    return report
 
 
 def yearly_prices_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +66,7 @@ def yearly_zone_prices(spark: SparkSession, root: str) -> DataFrame:
     from zonemetrics.operators.tables import upsert
 
     prices = yearly_prices_frame(spark, root)
-    ws = new_workspace(spark, "yearly_zone_prices")
+    ws = table_root(spark, root)
     table = f"{ws}/prix_m2_arrondissement"
     current = snapshots.read_latest_snapshot(spark, table)
     merged = prices if current is None else upsert(current.drop("snapshot"), prices, ["arrondissement", "annee"])
@@ -78,7 +81,7 @@ def approx_median_price(spark: SparkSession, root: str) -> DataFrame:
 def build_housing_typology(spark: SparkSession, root: str) -> DataFrame:
     """Typology shares; replaces the typology table unless the result is empty."""
     typology = market.housing_typology(_clean(spark, root)[0])
-    ws = new_workspace(spark, "typologie_logements")
+    ws = table_root(spark, root)
     snapshots.guarded_replace(typology, f"{ws}/typologie_logements", snapshots.snapshot_id())
     return typology
 
@@ -115,7 +118,7 @@ def publish_star_schema(spark: SparkSession, root: str) -> DataFrame:
     from zonemetrics.operators.tables import insert_if_absent, upsert
 
     facts, districts, years = _star(spark, root)
-    ws = new_workspace(spark, "star")
+    ws = table_root(spark, root)
     sid = snapshots.snapshot_id()
     for name, frame, keys, mode in (("dim_arrondissement", districts, ["arrondissement_id"], "upsert"),
                                     ("dim_temps", years, ["annee_id"], "insert"),
@@ -238,7 +241,7 @@ def zone_indicator_frame(spark: SparkSession, root: str) -> DataFrame:
 def build_zone_indicators(spark: SparkSession, root: str) -> DataFrame:
     """The indicator table; replaces the stored table unless the result is empty."""
     frame = zone_indicator_frame(spark, root)
-    ws = new_workspace(spark, "indicateurs_socio")
+    ws = table_root(spark, root)
     snapshots.guarded_replace(frame, f"{ws}/indicateurs_socio", snapshots.snapshot_id())
     return frame
 
@@ -272,12 +275,11 @@ def enriched_zone_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_enriched_zones(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched features; writes one FeatureCollection under a stable and a versioned name."""
+    """Enriched features; adds one FeatureCollection as the newest version of a table with a lasting name."""
     features = materialize(enriched_zone_frame(spark, root))
-    ws = new_workspace(spark, "geo")
+    ws = table_root(spark, root)
     collection = serving.feature_collection(features)
-    collection.write.text(f"{ws}/arrondissements_enrichis.geojson")
-    collection.write.text(f"{ws}/versions/arrondissements_enrichis_{snapshots.snapshot_id()}.geojson")
+    snapshots.write_snapshot(collection, f"{ws}/arrondissements_enrichis.geojson", snapshots.snapshot_id(), fmt="text")
     return features
 
 
@@ -400,10 +402,13 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_run_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Run log rows; appended to the run log table without rewriting earlier rows."""
-    log = runs.run_log(read_table(spark, root, "run_outcomes"))
-    ws = new_workspace(spark, "pipeline_rapports")
-    log.write.mode("append").parquet(f"{ws}/pipeline_rapports")
+    """Run log rows; runs that the lasting run log lacks are appended to it."""
+    log = materialize(runs.run_log(read_table(spark, root, "run_outcomes")))
+    table = f"{table_root(spark, root)}/pipeline_rapports"
+    new = log
+    if snapshots.has_files(spark, table):
+        new = log.join(spark.read.schema(log.schema).parquet(table).select("run_id"), "run_id", "left_anti")
+    new.write.mode("append").parquet(table)
     return log
 
 
@@ -440,7 +445,7 @@ def bike_running_mean_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def bike_window_stream(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "bike_windows")
-    return feeds.bike_window_stream(spark, _bike_history(spark, root, ws), ws)
+    return feeds.bike_window_stream(spark, root, read_table(spark, root, "zones"), ws)
 
 
 def mart_mobility(spark: SparkSession, root: str) -> DataFrame:
@@ -464,16 +469,18 @@ def feed_message_routing(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "topics")
     polls = read_table(spark, root, "air_polls", ordered=True)
     bikes = read_table(spark, root, "bike_readings", ordered=True)
-    air_msgs = feeds.encode_messages(polls.withColumn("message_id", F.col("_ord.row") * 2), "air",
+    # file and row together, so that tables of several files give no id twice
+    message_id = F.concat_ws(":", "_ord.file", "_ord.row")
+    air_msgs = feeds.encode_messages(polls.withColumn("message_id", message_id), "air",
                                      ["status", "data"], keep=("message_id",))
     bike_cols = [c for c in bikes.columns if c != "_ord"]
-    bike_msgs = feeds.encode_messages(bikes.withColumn("message_id", F.col("_ord.row") * 2 + 1), "velib",
+    bike_msgs = feeds.encode_messages(bikes.withColumn("message_id", message_id), "velib",
                                       bike_cols, keep=("message_id",))
     air_msgs.unionByName(bike_msgs).write.partitionBy("topic").parquet(f"{ws}/messages")
 
     bike_schema = read_table(spark, root, "bike_readings").schema
     index = prepare_index(read_table(spark, root, "zones"))
-    stream = spark.readStream.schema("value string, message_id long, topic string").parquet(f"{ws}/messages")
+    stream = spark.readStream.schema("value string, message_id string, topic string").parquet(f"{ws}/messages")
 
     def dispatch(batch: DataFrame, batch_id: int) -> None:
         outcomes, rejected = feeds.route_messages(batch, AIR_MESSAGE_SCHEMA, bike_schema, index)
@@ -520,8 +527,7 @@ def write_quality_report(spark: SparkSession, root: str) -> DataFrame:
     sid = snapshots.snapshot_id()
     path = snapshots.write_snapshot(clean, f"{ws}/sales", sid)
     out = write_quality_reports(report, f"{ws}/sales_reports/snapshot={sid}",
-                                F.concat(F.lit(f"{root.rstrip('/')}/mutations.parquet#source_year="),
-                                         F.col("annee")), F.lit(path))
+                                F.lit(table_path(root, "mutations")), F.lit(path))
     back = spark.read.json(out)
     return back.select(F.col("annee").cast("int"), F.col("rows_in").cast("long"), F.col("rows_out").cast("long"),
                        F.col("retention_pct").cast("double"), "input", "output")

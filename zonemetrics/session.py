@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -61,6 +62,23 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh shared folder and continue from the written rows, whose size Spark knows."""
+    path = new_workspace(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def table_root(spark: SparkSession, source: str) -> str:
+    """Where tables that outlive a run are kept: one place per folder of raw tables.
+
+    ``spark.zonemetrics.tables`` names the folder that holds them; unset, it is the warehouse.
+    """
+    base = spark.conf.get("spark.zonemetrics.tables", None) or spark.conf.get("spark.sql.warehouse.dir")
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{base.rstrip('/')}/zonemetrics/{name}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder and continue from the written copy.
 

@@ -8,8 +8,9 @@ Each job is a Structured Streaming query with its own checkpoint:
 * running mean per district: built-in streaming aggregation (count, sum, max)
   in update mode, upserted after every batch as absolute values, so a replayed
   batch rewrites the same rows and nothing is counted twice;
-* 10-second event-time windows with a one-hour watermark, upserted on
-  (district, window start); state older than the watermark is dropped;
+* 10-second event-time windows: every batch writes its own sums per (district,
+  window start), and a replayed batch replaces them; a reading that comes over an
+  hour behind the latest one before it is dropped;
 * a change feed of JSON messages, one per stored reading, on one output stream;
 * feed messages published per topic and decoded back by topic, with rejects.
 
@@ -19,7 +20,9 @@ everything available and stops; rerunning with the same checkpoint adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,10 +31,13 @@ from zonemetrics.functions.expressions import (NUMBER_PATTERN, mobility_band, pa
 from zonemetrics.operators.spatial import assign_zones, prepare_index
 from zonemetrics.operators.tables import upsert
 from zonemetrics.sources import snapshots
-from zonemetrics.sources.tables import table_path
+from zonemetrics.session import store
+from zonemetrics.sources.tables import file_order, table_path
 
 WINDOW = "10 seconds"
 LATENESS = "1 hour"
+# Rows whose order one task looks at.
+ORDER_BLOCK = 100_000
 
 AIR_COLUMNS = ["poll_id", "uid", "horodatage", "arrondissement", "indice_qualite_air"]
 BIKE_COLUMNS = ["horodatage", "arrondissement", "station_code", "station_nom", "velos_disponibles",
@@ -81,8 +87,11 @@ def locate_air(polls: DataFrame, index) -> DataFrame:
     return located.where(F.col("arrondissement").isNotNull()).select(*AIR_COLUMNS)
 
 
-def bike_elements(readings: DataFrame) -> DataFrame:
-    """Bike readings with coordinates and both counts (before locating); empty text for null ids."""
+def bike_elements(readings: DataFrame, *keep: str) -> DataFrame:
+    """Bike readings with coordinates and both counts (before locating); empty text for null ids.
+
+    ``keep`` names further columns to carry along.
+    """
     return (readings
             .where(F.col("coordonnees_geo").isNotNull() & F.col("coordonnees_geo.lon").isNotNull()
                    & F.col("coordonnees_geo.lat").isNotNull()
@@ -92,12 +101,12 @@ def bike_elements(readings: DataFrame) -> DataFrame:
                     F.coalesce(F.col("stationcode"), F.lit("")).alias("station_code"),
                     F.coalesce(F.col("name"), F.lit("")).alias("station_nom"),
                     F.col("numbikesavailable").cast("long").alias("velos_disponibles"),
-                    F.col("numdocksavailable").cast("long").alias("bornes_libres")))
+                    F.col("numdocksavailable").cast("long").alias("bornes_libres"), *keep))
 
 
-def locate_bikes(readings: DataFrame, index) -> DataFrame:
-    located = assign_zones(bike_elements(readings), "lon", "lat", None, index=index)
-    return located.where(F.col("arrondissement").isNotNull()).select(*BIKE_COLUMNS)
+def locate_bikes(readings: DataFrame, index, *keep: str) -> DataFrame:
+    located = assign_zones(bike_elements(readings, *keep), "lon", "lat", None, index=index)
+    return located.where(F.col("arrondissement").isNotNull()).select(*BIKE_COLUMNS, *keep)
 
 
 # ------------------------------------------------------------------ ingest jobs
@@ -174,24 +183,62 @@ def bike_running_mean_stream(spark: SparkSession, history: str, out: str) -> Dat
                         .alias("velos_disponibles_moyen"), "derniere_maj")
 
 
-def bike_window_stream(spark: SparkSession, history: str, out: str, window: str = WINDOW,
+def drop_late(rows: DataFrame, latest: datetime | None, lateness: str = LATENESS) -> DataFrame:
+    """Readings at most ``lateness`` behind the latest one before them in table order.
+
+    ``latest`` is the latest time before all of ``rows``, which carry their place in
+    ``_ord``. Running maxima are taken over blocks of rows first and then within each
+    block, so no task orders the whole table.
+    """
+    rows = rows.withColumn("_block", F.floor(F.col("_ord.row") / F.lit(ORDER_BLOCK)))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rows.groupBy(F.col("_ord.file").alias("_file"), "_block").agg(F.max("horodatage").alias("_top"))
+              .select("_file", "_block", F.max("_top").over(before).alias("_earlier")))
+    within = (Window.partitionBy("_ord.file", "_block").orderBy("_ord.row")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    latest_before = F.greatest(F.max("horodatage").over(within), F.col("_earlier"), F.lit(latest).cast("timestamp"))
+    return (rows.join(blocks.withColumnRenamed("_block", "_b"), (F.col("_ord.file") == F.col("_file"))
+                      & (F.col("_block") == F.col("_b")))
+            .withColumn("_latest", latest_before)
+            .where(F.col("_latest").isNull() | (F.col("horodatage") >= F.col("_latest") - F.expr(f"interval {lateness}")))
+            .drop("_block", "_b", "_file", "_earlier", "_latest"))
+
+
+def bike_window_stream(spark: SparkSession, root: str, zones: DataFrame, out: str, window: str = WINDOW,
                        lateness: str = LATENESS) -> DataFrame:
-    """Count and mean bikes per district and epoch-aligned event-time window, upserted per batch."""
-    rows = history_stream(spark, history).withWatermark("horodatage", lateness)
-    agg = (rows.groupBy(F.window("horodatage", window).alias("w"), "arrondissement")
-           .agg(F.count("*").alias("nb_stations"), F.sum("velos_disponibles").alias("velos_total"))
-           .select("arrondissement", F.col("w.start").alias("fenetre_debut"), F.col("w.end").alias("fenetre_fin"),
-                   "nb_stations", "velos_total"))
-    table = f"{out}/agregats_micro_batch"
-    q = (agg.writeStream.outputMode("update")
-         .foreachBatch(_upsert_batch(spark, table, ["arrondissement", "fenetre_debut"]))
-         .option("checkpointLocation", f"{out}/_chk/windows").trigger(availableNow=True).start())
+    """Count and mean bikes per district and epoch-aligned event-time window.
+
+    Batch N writes its sums and its latest time under its own number. Later batches go on
+    from that time, and a batch that runs again after a failure replaces what it wrote.
+    """
+    index = prepare_index(zones)
+    rows = locate_bikes(read_table_stream(spark, root, "bike_readings").withColumn("_ord", file_order()), index, "_ord")
+    sums, times = f"{out}/window_sums", f"{out}/latest_times"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        located = store(batch, "located-readings")
+        latest = None
+        if snapshots.has_files(spark, times):
+            latest = (spark.read.schema("latest timestamp, batch long").parquet(times)
+                      .where(F.col("batch") < batch_id).agg(F.max("latest")).first()[0])
+        (drop_late(located, latest, lateness)
+         .groupBy("arrondissement", F.window("horodatage", window).alias("w"))
+         .agg(F.count("*").alias("nb_stations"), F.sum("velos_disponibles").alias("velos_total"))
+         .select("arrondissement", F.col("w.start").alias("fenetre_debut"), F.col("w.end").alias("fenetre_fin"),
+                 "nb_stations", "velos_total")
+         .write.mode("overwrite").parquet(f"{sums}/batch={batch_id}"))
+        (located.agg(F.max("horodatage").alias("latest"))
+         .write.mode("overwrite").parquet(f"{times}/batch={batch_id}"))
+
+    q = (rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_chk/windows")
+         .trigger(availableNow=True).start())
     run_to_end(q)
-    state = latest_state(spark, table)
-    if state is None:
-        state = spark.createDataFrame([], "arrondissement int, fenetre_debut timestamp, fenetre_fin timestamp, "
-                                          "nb_stations long, velos_total long")
-    return state.select("arrondissement", "fenetre_debut", "fenetre_fin", "nb_stations",
+    schema = ("arrondissement int, fenetre_debut timestamp, fenetre_fin timestamp, nb_stations long, velos_total long")
+    state = (spark.read.schema(schema).parquet(sums) if snapshots.path_exists(spark, sums)
+             else spark.createDataFrame([], schema))
+    total = state.groupBy("arrondissement", "fenetre_debut", "fenetre_fin").agg(
+        F.sum("nb_stations").alias("nb_stations"), F.sum("velos_total").alias("velos_total"))
+    return total.select("arrondissement", "fenetre_debut", "fenetre_fin", "nb_stations",
                         ratio_round_half_up(F.col("velos_total"), F.col("nb_stations"), 2).alias("velos_moyen"))
 
 
