@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from zonemetrics.operators import indicators, market, sales, serving
 from zonemetrics.operators.spatial import zone_centres
+from zonemetrics.plans.districts import indicator_rows
 from zonemetrics.sources import snapshots
 from zonemetrics.sources.tables import read_table
 from zonemetrics.streaming import feeds
@@ -91,7 +92,7 @@ def marts(spark: SparkSession, root: str, ws: str) -> dict[str, DataFrame]:
     market_mart = market.mart_market(market.price_facts(prices), districts, market.year_dimension(prices))
     feeds.bike_feed_stream(spark, root, zones, f"{ws}/live")
     mobility = feeds.mart_mobility(feeds.bike_running_mean_stream(spark, f"{ws}/live/history", f"{ws}/live"))
-    ind = _indicators(spark, root)
+    ind = indicator_rows(spark, root)
     return {"mart_marche_immobilier": market_mart, "mart_mobilite": mobility,
             "mart_qualite_vie": indicators.mart_quality_of_life(ind)}
 
@@ -139,7 +140,7 @@ def nightly(spark: SparkSession, root: str, ws: str) -> DataFrame:
         return f"{ws}/gold/marts", int(table.agg(F.sum("n_rows")).first()[0] or 0)
 
     def geo_step():
-        ind_path, _ = _write(_indicators(spark, root), f"{ws}/gold/indicateurs_socio", sid)
+        ind_path, _ = _write(indicator_rows(spark, root), f"{ws}/gold/indicateurs_socio", sid)
         feats = serving.enrich_zones(zones, spark.read.parquet(
             snapshots.snapshot_path(f"{ws}/gold/prix_m2_arrondissement", sid)), spark.read.parquet(ind_path))
         path, rows = _write(feats, f"{ws}/gold/features", sid)
@@ -161,19 +162,3 @@ def nightly(spark: SparkSession, root: str, ws: str) -> DataFrame:
         "status", F.lit(None).cast("long").alias("bytes"), "rows_out", "duration_s"))
     summary.write.mode("append").parquet(f"{ws}/pipeline_rapports")
     return result
-
-
-def _indicators(spark: SparkSession, root: str) -> DataFrame:
-    zones = read_table(spark, root, "zones")
-    places = read_table(spark, root, "places")
-    air = indicators.air_quality_idw(
-        indicators.air_readings(read_table(spark, root, "air_polls"), zones, keep_exact=True), zone_centres(zones))
-    return indicators.zone_indicators(
-        population=indicators.clean_population(read_table(spark, root, "communes", ordered=True)),
-        air=air, green=indicators.locate_green_spaces(places, zones),
-        crime=indicators.crime_rate(read_table(spark, root, "offences", ordered=True)),
-        bikes=indicators.bike_station_counts(read_table(spark, root, "bike_readings"), zones),
-        transit=indicators.transit_station_counts(places, zones),
-        social=indicators.social_housing_counts(read_table(spark, root, "social_housing", ordered=True),
-                                                keep_order=True),
-        stock=indicators.housing_stock(read_table(spark, root, "housing_blocks")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from zonemetrics.operators import favourites, indicators, listings, market, runs, sales, serving
 from zonemetrics.operators.spatial import zone_centres
+from zonemetrics.plans.districts import indicator_rows
 from zonemetrics.session import materialize, new_workspace, table_root
 from zonemetrics.streaming import feeds
 from zonemetrics.sources import snapshots
@@ -223,19 +224,7 @@ def air_quality_idw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_indicator_frame(spark: SparkSession, root: str) -> DataFrame:
-    zones = read_table(spark, root, "zones")
-    places = read_table(spark, root, "places")
-    frame = indicators.zone_indicators(
-        population=indicators.clean_population(read_table(spark, root, "communes", ordered=True)),
-        air=air_quality_idw(spark, root),
-        green=indicators.locate_green_spaces(places, zones),
-        crime=indicators.crime_rate(read_table(spark, root, "offences", ordered=True)),
-        bikes=indicators.bike_station_counts(read_table(spark, root, "bike_readings"), zones),
-        transit=indicators.transit_station_counts(places, zones),
-        social=indicators.social_housing_counts(read_table(spark, root, "social_housing", ordered=True),
-                                                keep_order=True),
-        stock=indicators.housing_stock(read_table(spark, root, "housing_blocks")))
-    return materialize(frame)
+    return materialize(indicator_rows(spark, root))
 
 
 def build_zone_indicators(spark: SparkSession, root: str) -> DataFrame:

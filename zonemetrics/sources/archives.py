@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import zipfile
 
 import pandas as pd
@@ -18,27 +19,31 @@ from pyspark.sql import functions as F
 MEMBER_ROW_SCHEMA = "path string, status string, line long, header array<string>, fields array<string>"
 
 
+# Rows that a task holds at once.
+PART_ROWS = 10_000
+
+
 def _rows_of_member(member: str):
+    def records(path, content):
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(member) as raw:
+                reader = csv.reader(io.TextIOWrapper(raw, "utf-8-sig", errors="replace", newline=""))
+                header, n = next(reader, []), 0
+                for n, fields in enumerate(filter(None, reader), start=1):  # blank lines are no records
+                    yield path, "ok", n, header, fields
+                if not n:
+                    yield path, "ok", None, header, None
+        except KeyError:
+            yield path, "missing_member", None, None, None
+        except zipfile.BadZipFile:
+            yield path, "bad_archive", None, None, None
+
     def run(batches):
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
-                try:
-                    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                        data = archive.read(member)
-                except KeyError:
-                    out.append((path, "missing_member", None, None, None))
-                    continue
-                except zipfile.BadZipFile:
-                    out.append((path, "bad_archive", None, None, None))
-                    continue
-                reader = csv.reader(io.StringIO(data.decode("utf-8-sig", errors="replace"), newline=""))
-                header = next(reader, [])
-                for n, fields in enumerate(reader, start=1):
-                    out.append((path, "ok", n, header, fields))
-                if not out or out[-1][0] != path:
-                    out.append((path, "ok", None, header, None))
-            yield pd.DataFrame(out, columns=["path", "status", "line", "header", "fields"])
+                rows = records(path, content)
+                while part := list(itertools.islice(rows, PART_ROWS)):
+                    yield pd.DataFrame(part, columns=["path", "status", "line", "header", "fields"])
     return run
 
 
@@ -54,7 +59,7 @@ def read_zip_member(spark: SparkSession, archives: str, member: str) -> DataFram
 
 def member_field(name: str) -> F.Column:
     """A named field of a member row, looked up by its header position."""
-    return F.element_at(F.col("fields"), F.array_position(F.col("header"), name).cast("int"))
+    return F.get(F.col("fields"), F.array_position(F.col("header"), name).cast("int") - 1)
 
 
 def archive_outcomes(rows: DataFrame, id_field: str) -> DataFrame:
