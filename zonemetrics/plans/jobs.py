@@ -437,6 +437,11 @@ def bike_window_stream(spark: SparkSession, root: str) -> DataFrame:
     return feeds.bike_window_stream(spark, root, read_table(spark, root, "zones"), ws)
 
 
+def current_bike_state(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes and free docks available now per district."""
+    return feeds.current_bike_state(spark, root, read_table(spark, root, "zones"), new_workspace(spark, "bike_state"))
+
+
 def mart_mobility(spark: SparkSession, root: str) -> DataFrame:
     return feeds.mart_mobility(bike_running_mean_stream(spark, root))
 

@@ -242,6 +242,39 @@ def bike_window_stream(spark: SparkSession, root: str, zones: DataFrame, out: st
                         ratio_round_half_up(F.col("velos_total"), F.col("nb_stations"), 2).alias("velos_moyen"))
 
 
+def current_bike_state(spark: SparkSession, root: str, zones: DataFrame, out: str) -> DataFrame:
+    """Bikes and free docks per district, from the newest reading of each station.
+
+    The newest has the greatest poll time, then the greatest report time, then the last
+    place in the table, so late and repeated readings change nothing. Each batch writes the
+    stations' state under its own number, starting from the newest earlier one.
+    """
+    index = prepare_index(zones)
+    stream = read_table_stream(spark, root, "bike_readings").withColumn("_ord", file_order())
+    rows = locate_bikes(stream, index, "duedate", "_ord").where("station_code != ''")
+    table = f"{out}/stations"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sid = f"{batch_id:012d}"
+        older = [s for s in snapshots.committed_snapshots(spark, table) if s < sid]
+        if older:
+            batch = spark.read.parquet(snapshots.snapshot_path(table, older[-1])).unionByName(batch)
+        newest = F.max_by(F.struct(*(c for c in batch.columns if c != "station_code")),
+                          F.struct("horodatage", "duedate", "_ord"))
+        (batch.groupBy("station_code").agg(newest.alias("r")).select("station_code", "r.*")
+         .write.mode("overwrite").parquet(snapshots.snapshot_path(table, sid)))
+
+    q = (rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_chk/stations")
+         .trigger(availableNow=True).start())
+    run_to_end(q)
+    state = latest_state(spark, table)
+    if state is None:
+        state = spark.createDataFrame([], rows.schema)
+    return state.groupBy("arrondissement").agg(
+        F.count("*").alias("nb_stations"), F.sum("velos_disponibles").alias("velos_disponibles"),
+        F.sum("bornes_libres").alias("bornes_libres"), F.max("horodatage").alias("derniere_maj"))
+
+
 def mart_mobility(state: DataFrame) -> DataFrame:
     """Live bike state per district, named and banded by mean bikes available."""
     return state.select("arrondissement", zone_label_or_number(F.col("arrondissement")).alias("arrondissement_nom"),
