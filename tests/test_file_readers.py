@@ -39,3 +39,18 @@ def test_blank_lines_in_a_zip_member(spark, tmp_path):
     assert found == {"a": ("ok", 2, 2), "b": ("ok", 0, 0), "c": ("missing_member", None, None), "d": ("bad_archive", None, None)}
     assert sorted((r.id, r.v) for r in rows.where("line is not null").select(
         archives.member_field("id").alias("id"), archives.member_field("v").alias("v")).collect()) == [("1", "x"), ("2", None)]
+
+
+def test_landing_takes_files_and_folders_and_reports_what_is_missing(spark, tmp_path):
+    (tmp_path / "one.csv").write_bytes(b"12345")
+    (tmp_path / "many.csv").mkdir()
+    for part in "ab":
+        (tmp_path / "many.csv" / f"part-{part}").write_bytes(b"123")
+    (tmp_path / "unlisted.csv").write_bytes(b"1")
+    manifest = spark.createDataFrame([(n, f"{n}.csv") for n in ("one", "many", "none")], "source string, file_name string")
+    out = new_workspace(spark, "landed")
+    rows = files.land_sources(spark, manifest, str(tmp_path), out, "s1").collect()
+    assert {r.source: (r.status, r.bytes) for r in rows} == {
+        "one": ("success", 5), "many": ("success", 6), "none": ("error", None)}
+    landed = spark.read.parquet(f"{out}/snapshot=s1").collect()
+    assert sorted((r.source, bytes(r.content)) for r in landed) == [("many", b"123"), ("many", b"123"), ("one", b"12345")]

@@ -561,8 +561,7 @@ def land_raw_sources(spark: SparkSession, root: str) -> DataFrame:
     named = (read_table(spark, root, "run_outcomes").select("source").distinct()
              .select("source", F.concat("source", F.lit(".parquet")).alias("file_name")))
     manifest = tables.unionByName(named)
-    return land_sources(spark, manifest, f"{root.rstrip('/')}/*.parquet",
-                        f"{new_workspace(spark, 'bronze')}/raw", snapshots.snapshot_id())
+    return land_sources(spark, manifest, root, f"{new_workspace(spark, 'bronze')}/raw", snapshots.snapshot_id())
 
 
 def clean_all_sources(spark: SparkSession, root: str) -> DataFrame:
