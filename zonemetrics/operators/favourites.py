@@ -107,3 +107,21 @@ def favourite_zone_trends(client_favs: DataFrame, prices: DataFrame, year: int)
     zones = client_favs.select("arrondissement").where(F.col("arrondissement").isNotNull()).distinct()
     p = prices.where(F.col("annee") == year).select("arrondissement", "prix_m2_median", "variation_pct")
     return zones.join(p, "arrondissement", "left")
+
+
+def remove_users(favs: DataFrame, listings: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Remove accounts (column ``user_id``) from both tables that refer to them.
+
+    A removed client's favourites go. A listing that a removed employee managed stays, with
+    no employee. Returns the favourites left, the listings, and one row per change:
+    user_id, bien_id, effect.
+    """
+    gone = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    left = favs.join(gone, F.col("client_id") == F.col("user_id"), "left_anti")
+    cleared = (listings.join(gone, F.col("employe_id") == F.col("user_id"), "left")
+               .withColumn("employe_id", F.when(F.col("user_id").isNull(), F.col("employe_id"))))
+    deleted = (favs.join(gone, F.col("client_id") == F.col("user_id"))
+               .select("user_id", "bien_id", F.lit("favourite_deleted").alias("effect")))
+    changed = (cleared.where(F.col("user_id").isNotNull())
+               .select("user_id", F.col("id").alias("bien_id"), F.lit("employee_cleared").alias("effect")))
+    return left, cleared.select(*listings.columns), deleted.unionByName(changed)

@@ -88,14 +88,15 @@ def crime_rate(offences: DataFrame) -> DataFrame:
                round_half_even(F.col("nb_faits") / population * F.lit(1000.0), 2)).alias("taux_criminalite"))
 
 
-def social_housing_counts(social_housing: DataFrame, keep_order: bool = False) -> DataFrame:
-    """Social dwellings per kept register row (no aggregation): nb_lls = tot21 truncated, else 0."""
+def social_housing_counts(social_housing: DataFrame, *keep: str) -> DataFrame:
+    """Social dwellings per kept register row (no aggregation): nb_lls = tot21 truncated, else 0.
+
+    ``keep`` names further columns to carry along.
+    """
     code = padded_code(F.col("com"), 5)
-    cols = [zone_from_commune_code(code).alias("arrondissement"),
-            F.coalesce(parse_number(F.col("tot21")).try_cast("long"), F.lit(0).cast("long")).alias("nb_lls")]
-    if keep_order:
-        cols.append(F.col(ORDER_COL))
-    return social_housing.where(code.rlike(COMMUNE_CODE_PATTERN)).select(*cols)
+    return social_housing.where(code.rlike(COMMUNE_CODE_PATTERN)).select(
+        zone_from_commune_code(code).alias("arrondissement"),
+        F.coalesce(parse_number(F.col("tot21")).try_cast("long"), F.lit(0).cast("long")).alias("nb_lls"), *keep)
 
 
 def housing_block_matches(blocks: DataFrame) -> DataFrame:

@@ -13,12 +13,21 @@ PRICE_COLUMNS = ["arrondissement", "annee", "nb_transactions", "prix_m2_median",
 
 
 def yearly_prices(clean: DataFrame) -> DataFrame:
-    """Median price per m2 per district and year, and the change from the previous year present.
+    """Median price per m2 per district and year, and the change from the previous year present."""
+    return yearly_changes(yearly_medians(clean))
+
+
+def yearly_medians(clean: DataFrame) -> DataFrame:
+    """Unrounded median ``_med`` and number of sales per district and year."""
+    return exact_median(clean, ["arrondissement", "annee"], "prix_m2", out="_med", count_col="nb_transactions")
+
+
+def yearly_changes(med: DataFrame) -> DataFrame:
+    """Prices of the given years, each compared with the district's previous one among them.
 
     The change uses unrounded medians; both outputs are rounded to 2 decimals, halves to even.
     The window is per district over its few yearly rows, after aggregation.
     """
-    med = exact_median(clean, ["arrondissement", "annee"], "prix_m2", out="_med", count_col="nb_transactions")
     prev = F.lag("_med").over(Window.partitionBy("arrondissement").orderBy("annee"))
     return med.select(
         F.col("arrondissement").cast("int").alias("arrondissement"),

@@ -70,6 +70,16 @@ def run_log(outcomes: DataFrame) -> DataFrame:
         F.col("report").alias("payload"))
 
 
+def append_report(outcomes: DataFrame, table: str, seconds: float) -> None:
+    """Append one row per run of ``outcomes``, which took ``seconds`` as a whole, to the run log ``table``."""
+    took = F.lit(max(float(seconds), MIN_SECONDS))
+    summary = run_summary(outcomes).withColumns({
+        "duree_s": took, "debit_octets_par_s": F.col("volume_octets") / took,
+        "debit_lignes_par_s": F.col("lignes") / took})
+    (summary.withColumn("payload", F.to_json(F.struct(F.struct(*summary.columns).alias("summary"))))
+     .select(*RUN_LOG_COLUMNS).write.mode("append").parquet(table))
+
+
 def degraded_runs(log: DataFrame, stage: str | None = "silver", threshold: float = 80.0,
                   limit: int = 20) -> DataFrame:
     """Newest runs whose success rate is below ``threshold`` or unknown (a top-k report)."""

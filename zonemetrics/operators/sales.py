@@ -66,13 +66,13 @@ def first_per_sale(tagged: DataFrame) -> DataFrame:
     return firsts.select("annee", "id_mutation", "_r.*")
 
 
-def impute_and_filter(deduped: DataFrame) -> DataFrame:
-    """Steps 6-7: fill null prices with the (district, year) median, then drop outliers.
+def impute_and_filter(deduped: DataFrame, file: str = "annee") -> DataFrame:
+    """Steps 6-7: fill null prices with the median of district and ``file``, then mark outliers.
 
     Also keeps ``_missing`` (price was null before step 6) for the quality report.
     """
-    medians = exact_median(deduped, ["annee", "arrondissement"], "prix_m2", out="_med")
-    filled = (deduped.join(medians, ["annee", "arrondissement"], "left")
+    medians = exact_median(deduped, [file, "arrondissement"], "prix_m2", out="_med")
+    filled = (deduped.join(medians, [file, "arrondissement"], "left")
               .withColumn("_missing", F.col("prix_m2").isNull())
               .withColumn("prix_m2", F.coalesce(F.col("prix_m2"), F.col("_med")))
               .withColumn("_kept", F.col("prix_m2").between(MIN_PRICE_M2, MAX_PRICE_M2)

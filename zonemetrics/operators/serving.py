@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonemetrics.functions.expressions import zone_label
+from zonemetrics.functions.expressions import FIRST_ZONE, LAST_ZONE, zone_label
 from zonemetrics.operators.indicators import INDICATOR_SCHEMA
 from zonemetrics.operators.spatial import zone_id
 
@@ -109,3 +109,39 @@ def query_market_mart(mart: DataFrame, annee: int | None = None, segment: str |
     if segment is not None:
         out = out.where(F.col("segment_marche") == segment)
     return out.orderBy("arrondissement", "annee")
+
+
+ZONE_RULE = {"arrondissement": f"arrondissement between {FIRST_ZONE} and {LAST_ZONE}"}
+
+# What the serving tables accept, by table; a rule is named after its column and holds only if it is true.
+SERVING_RULES = {
+    "prix_m2_arrondissement": ZONE_RULE | {
+        "annee": "annee between 2000 and 2100",
+        "prix_m2_median": "prix_m2_median > 0",
+        "variation_pct": "variation_pct is null or abs(variation_pct) < 10000"},
+    "typologie_logements": ZONE_RULE | {
+        "type_local": "type_local is null or length(type_local) <= 20"},
+    "qualite_air_temps_reel": ZONE_RULE | {
+        "indice_qualite_air": "abs(round(indice_qualite_air, 2)) < 1000"},
+    "disponibilite_velib_temps_reel": ZONE_RULE | {
+        "station_code": "station_code is null or length(station_code) <= 20",
+        "station_nom": "station_nom is null or length(station_nom) <= 255",
+        "velos_disponibles": "velos_disponibles >= 0",
+        "bornes_libres": "bornes_libres >= 0"},
+}
+
+
+def with_broken_rules(rows: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """Add ``broken_rules``: the names of all rules that a row fails."""
+    failed = [F.when(~F.coalesce(F.expr(holds), F.lit(False)), F.lit(name)) for name, holds in rules.items()]
+    return rows.withColumn("broken_rules", F.array_compact(F.array(*failed)))
+
+
+def count_broken_rules(checked: DataFrame, table: str, rules: dict[str, str]) -> DataFrame:
+    """One row per rule: rows checked and rows that fail it, also when there are none."""
+    counts = F.array(*[F.struct(F.lit(name).alias("rule"),
+                                F.count_if(F.array_contains("broken_rules", name)).alias("rows_failed"))
+                       for name in rules])
+    return (checked.agg(F.count("*").alias("rows_checked"), counts.alias("_rules"))
+            .select(F.lit(table).alias("table_name"), "rows_checked", F.inline("_rules"))
+            .select("table_name", "rule", "rows_checked", "rows_failed"))

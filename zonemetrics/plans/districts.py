@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonemetrics.operators import indicators
 from zonemetrics.operators.spatial import prepare_index, zone_centres
-from zonemetrics.sources.tables import read_table
+from zonemetrics.sources.tables import ORDER_COL, read_table
 
 
 def indicator_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -22,5 +22,5 @@ def indicator_rows(spark: SparkSession, root: str) -> DataFrame:
         bikes=indicators.bike_station_counts(read_table(spark, root, "bike_readings"), index),
         transit=indicators.transit_station_counts(places, index),
         social=indicators.social_housing_counts(read_table(spark, root, "social_housing", ordered=True),
-                                                keep_order=True),
+                                                ORDER_COL),
         stock=indicators.housing_stock(read_table(spark, root, "housing_blocks")))

@@ -8,6 +8,8 @@ returned as read back from storage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +77,33 @@ def yearly_zone_prices(spark: SparkSession, root: str) -> DataFrame:
     return prices
 
 
+def rolling_price_loads(spark: SparkSession, root: str, window: int = 5) -> DataFrame:
+    """Yearly prices loaded night after night into one table, while the delivered years move on.
+
+    Each year of the input has a night, which delivers that year's file and those of the
+    ``window - 1`` years before. Its prices replace the stored rows of the same district and
+    year; rows of years that are no longer delivered stay. ``last_load`` names the night that
+    last wrote a row. Files are cleaned one by one, so their medians are found only once.
+    """
+    from zonemetrics.operators.tables import upsert
+
+    nights = [r[0] for r in read_table(spark, root, "mutations").select("source_year").distinct().collect()]
+    medians = materialize(market.yearly_medians(_clean(spark, root)[0]))
+    table = f"{new_workspace(spark, 'rolling_prices')}/prix_m2_arrondissement"
+    loaded = None
+    for night in sorted(nights):
+        delivered = medians.where(F.col("annee").between(night - window + 1, night))
+        prices = market.yearly_changes(delivered).withColumn("last_load", F.lit(night).cast("int"))
+        if prices.isEmpty():
+            continue
+        if loaded is not None:
+            prices = upsert(loaded, prices, ["arrondissement", "annee"])
+        loaded = spark.read.parquet(snapshots.write_snapshot(prices, table, f"{night:04d}"))
+    if loaded is None:
+        return market.yearly_changes(medians).withColumn("last_load", F.lit(None).cast("int"))
+    return loaded
+
+
 def approx_median_price(spark: SparkSession, root: str) -> DataFrame:
     return market.approx_yearly_medians(_clean(spark, root)[0])
 
@@ -370,6 +399,16 @@ def delete_listings_cascade(spark: SparkSession, root: str) -> DataFrame:
     return favourites.cascaded_removals(periods)
 
 
+def remove_users(spark: SparkSession, root: str, users: DataFrame) -> DataFrame:
+    """Remove the accounts in ``users``; writes both tables as they are then, and returns every changed row."""
+    favs = favourites.current_favourites(_periods(spark, root))
+    left, biens, effects = favourites.remove_users(favs, materialize(current_listings(spark, root)), users)
+    ws, sid = new_workspace(spark, "removed_users"), snapshots.snapshot_id()
+    snapshots.write_snapshot(left, f"{ws}/favoris", sid)
+    snapshots.write_snapshot(biens, f"{ws}/biens", sid)
+    return effects
+
+
 def client_favourites(spark: SparkSession, root: str) -> DataFrame:
     return favourites.client_favourites(favourites.current_favourites(_periods(spark, root)),
                                         current_listings(spark, root), DEMO_CLIENT)
@@ -489,6 +528,26 @@ def feed_message_routing(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- storage jobs
 
+def check_serving_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows bound for the serving tables, counted by the rules that they break.
+
+    Valid rows are written to ``valid``, the others to ``quarantine`` with all broken rules.
+    """
+    clean = materialize(_clean(spark, root)[0])
+    bound = {"prix_m2_arrondissement": market.yearly_prices(clean),
+             "typologie_logements": market.housing_typology(clean),
+             "qualite_air_temps_reel": air_feed_stream(spark, root),
+             "disponibilite_velib_temps_reel": bike_feed_stream(spark, root)}
+    ws, counts = new_workspace(spark, "serving_rows"), []
+    for table, rules in serving.SERVING_RULES.items():
+        checked = materialize(serving.with_broken_rules(bound[table], rules))
+        valid = F.size("broken_rules") == 0
+        checked.where(valid).drop("broken_rules").write.parquet(f"{ws}/valid/{table}")
+        checked.where(~valid).write.parquet(f"{ws}/quarantine/{table}")
+        counts.append(serving.count_broken_rules(checked, table, rules))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def write_versioned_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Clean sales written as snapshots s1 and s2, then the 2024 rows as s3; rows per snapshot read back."""
     clean = _clean(spark, root)[0]
