@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from zonemetrics.operators import favourites, indicators, listings, market, runs, sales, serving
 from zonemetrics.operators.spatial import zone_centres
+from zonemetrics.plans import batch, publish
 from zonemetrics.plans.districts import indicator_rows
 from zonemetrics.session import materialize, new_workspace, table_root
 from zonemetrics.streaming import feeds
@@ -66,14 +67,8 @@ def yearly_zone_prices(spark: SparkSession, root: str) -> DataFrame:
     Upserts the result into the yearly price table (years absent from the
     input are kept) and leaves the table untouched when the result is empty.
     """
-    from zonemetrics.operators.tables import upsert
-
-    prices = yearly_prices_frame(spark, root)
-    ws = table_root(spark, root)
-    table = f"{ws}/prix_m2_arrondissement"
-    current = snapshots.read_latest_snapshot(spark, table)
-    merged = prices if current is None else upsert(current.drop("snapshot"), prices, ["arrondissement", "annee"])
-    snapshots.guarded_replace(merged.select(*market.PRICE_COLUMNS), table, snapshots.snapshot_id())
+    prices = materialize(yearly_prices_frame(spark, root))
+    publish.publish_prices(prices, table_root(spark, root))
     return prices
 
 
@@ -137,29 +132,15 @@ def price_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    prices = yearly_prices_frame(spark, root)
-    districts = market.district_dimension(zone_centres(read_table(spark, root, "zones")))
-    return market.price_facts(prices), districts, market.year_dimension(prices)
+    return publish.star_schema(materialize(yearly_prices_frame(spark, root)), read_table(spark, root, "zones"))
 
 
 def publish_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Writes the district dimension (upsert on id), the year dimension (insert unseen years only)
     and the fact table (upsert on both keys); returns the fact rows."""
-    from zonemetrics.operators.tables import insert_if_absent, upsert
-
-    facts, districts, years = _star(spark, root)
-    ws = table_root(spark, root)
-    sid = snapshots.snapshot_id()
-    for name, frame, keys, mode in (("dim_arrondissement", districts, ["arrondissement_id"], "upsert"),
-                                    ("dim_temps", years, ["annee_id"], "insert"),
-                                    ("fait_prix_immobilier", facts, ["arrondissement_id", "annee_id"], "upsert")):
-        table = f"{ws}/{name}"
-        current = snapshots.read_latest_snapshot(spark, table)
-        if current is not None:
-            current = current.drop("snapshot")
-            frame = upsert(current, frame, keys) if mode == "upsert" else insert_if_absent(current, frame, keys)
-        snapshots.guarded_replace(frame, table, sid)
-    return facts
+    star = _star(spark, root)
+    publish.publish_star(star, table_root(spark, root))
+    return star[0]
 
 
 def mart_market(spark: SparkSession, root: str) -> DataFrame:
@@ -295,9 +276,7 @@ def enriched_zone_frame(spark: SparkSession, root: str) -> DataFrame:
 def publish_enriched_zones(spark: SparkSession, root: str) -> DataFrame:
     """Enriched features; adds one FeatureCollection as the newest version of a table with a lasting name."""
     features = materialize(enriched_zone_frame(spark, root))
-    ws = table_root(spark, root)
-    collection = serving.feature_collection(features)
-    snapshots.write_snapshot(collection, f"{ws}/arrondissements_enrichis.geojson", snapshots.snapshot_id(), fmt="text")
+    publish.publish_features(features, table_root(spark, root))
     return features
 
 
@@ -624,24 +603,25 @@ def land_raw_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_all_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw source through its cleaner: one snapshot and one quality report per source.
+    """Every raw source through its cleaner: rows read and written, and where the clean rows and their input are."""
+    return batch.clean_all(spark, root, new_workspace(spark, "silver"), table_root(spark, root))
 
-    Returns one row per source: source, rows written, snapshot path.
-    """
-    from zonemetrics.plans import batch
 
-    return batch.clean_all(spark, root, new_workspace(spark, "silver"))
+def clean_all_sources_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaning stage, told by source, status and rows alone."""
+    return clean_all_sources(spark, root).select("source", "status", "rows_in", "rows_out")
 
 
 def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     """The three marts computed together and published under one snapshot id, all or nothing."""
-    from zonemetrics.plans import batch
-
     return batch.refresh_marts(spark, root, new_workspace(spark, "marts"))
 
 
 def nightly_batch_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Raw files to clean snapshots, aggregates, star schema, marts, enriched features and a run report."""
-    from zonemetrics.plans import batch
+    """Raw tables to clean snapshots, prices, star schema, marts and features; one row per step, with times and errors."""
+    return batch.nightly(spark, root, new_workspace(spark, "nightly"), table_root(spark, root))
+
 
-    return batch.nightly(spark, root, new_workspace(spark, "nightly"))
+def nightly_batch_refresh_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """The nightly run, told by stage, step, status and rows alone."""
+    return nightly_batch_refresh(spark, root).select("stage", "step", "status", "rows_written")
