@@ -53,8 +53,12 @@ def read_zip_member(spark: SparkSession, archives: str, member: str) -> DataFram
     One row per CSV record (quoted separators and line breaks handled), plus one
     row with a null line for an archive whose member is missing or empty.
     """
-    files = spark.read.format("binaryFile").load(archives).select("path", "content")
-    return files.mapInPandas(_rows_of_member(member), MEMBER_ROW_SCHEMA)
+    return member_rows(spark.read.format("binaryFile").load(archives), member)
+
+
+def member_rows(archives: DataFrame, member: str) -> DataFrame:
+    """The same for archives that are rows of a table: ``path`` names each, ``content`` holds its bytes."""
+    return archives.select("path", "content").mapInPandas(_rows_of_member(member), MEMBER_ROW_SCHEMA)
 
 
 def member_field(name: str) -> F.Column:
