@@ -192,6 +192,14 @@ def test_near_duplicate_groups_and_survivors(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 5, 7, 9]
 
 
+def test_one_row_of_each_group_stays_where_keys_repeat(spark):
+    texts = [sentence(1), sentence(2), sentence(2), sentence(3), sentence(3), sentence(4), sentence(4)]
+    docs = documents(spark, texts, [1, 1, 2, 1, 1, None, None])
+    kept = near_duplicates.keep_one_per_group(docs).collect()
+    assert sorted((r.text, r.doc_id) for r in kept if r.doc_id) == sorted((sentence(i), 1) for i in (1, 2, 3))
+    assert [r.text for r in kept if r.doc_id is None] == [sentence(4)]
+
+
 def test_top_products_agree_with_sorting_all(spark, monkeypatch):
     monkeypatch.setattr("zonemetrics.llm.top_products.BLOCK_ROWS", 50)
     rng = np.random.default_rng(3)

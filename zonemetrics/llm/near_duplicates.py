@@ -143,11 +143,12 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The row with the smallest key of each near-duplicate group, with all its columns.
 
-    Rows without a key get one from their text, behind all others, so a group without keys
-    keeps one row too. Of rows with the same key one stays.
+    Keys may repeat: rows are told apart by key and text together, so every group keeps
+    exactly one row. Rows without a key come behind all others.
     """
-    behind = F.xxhash64(F.col(text_col)).bitwiseAND(F.lit((1 << 61) - 1)) + F.lit(1 << 62)
-    keyed = docs.withColumn("_key", F.coalesce(F.col(id_col).cast("long"), behind))
+    keyed = docs.withColumn("_key", F.struct(
+        F.col(id_col).isNull().alias("last"), F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("id"),
+        F.xxhash64(F.col(text_col)).alias("text")))
     groups = find_near_duplicates(keyed, "_key", text_col)
     kept = groups.where("_key = component_id").select("_key").distinct()
     return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
