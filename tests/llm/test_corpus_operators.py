@@ -257,6 +257,17 @@ def test_mixed_sample_meets_targets(spark):
     assert mixing.mix(docs).columns == docs.columns
 
 
+def test_rare_values_are_taken_whole_and_thin_out_no_others(spark):
+    rows = [(i, sentence(i, 20), f"s{i % 3}", "en" if i % 4 else "de") for i in range(1500)]
+    rare = [(5000, sentence(1, 10), "rare", "en"), (5001, sentence(2, 10), "s1", None)]
+    schema = "doc_id long, text string, source string, lang string"
+    drawn = {r.doc_id: r.probability for r in mixing.mix(
+        spark.createDataFrame(rows + rare, schema), explain=True, share=0.6).collect()}
+    assert drawn[5000] == drawn[5001] == 1
+    assert abs(len(drawn) / len(rows) - 0.6) < 0.05
+    assert mixing.mix(spark.createDataFrame(rows, schema), share=1.0).count() == len(rows)
+
+
 def test_empty_tables(spark, tokenizer):
     none = documents(spark, [])
     folder = new_workspace(spark, "no-tokens")

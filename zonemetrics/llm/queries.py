@@ -139,5 +139,5 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents drawn so that sources, languages and topics have tempered shares of all words."""
-    drawn = mixing.mix(read_raw(spark, root, "documents"), explain=True)
+    drawn = mixing.mix(read_raw(spark, root, "documents"), explain=True, share=0.6)
     return drawn.select("doc_id", "source", "lang", "topic", "probability")
