@@ -68,6 +68,19 @@ def test_personal_data_strict_spans_and_redaction(spark):
     assert row.select(personal_data.redact(F.col("t"), F.col("s"))).first()[0] == "call [PHONE] now"
 
 
+def test_personal_data_without_the_strict_form_is_added(spark):
+    # invented numbers and addresses, as many without the strict form as with it
+    strict = [f"{sentence(i, 5)} +1 (555) 010-{i:04} {sentence(i, 3)}" for i in range(40)]
+    strict += [f"{sentence(i, 5)} a{i}@example.com {sentence(i, 3)}" for i in range(40)]
+    loose = [f"{sentence(i, 5)} {['', '1 ', '001 '][i % 3]}(555) 010-{i:04} {sentence(i, 3)}" for i in range(40)]
+    loose += [f"{sentence(i, 5)} zo\u00eb@example.com {sentence(i, 3)}" for i in range(40)]
+    neither = [f"{sentence(i, 5)} {n} {sentence(i, 3)}" for i in range(20) for n in (
+        f"2021-03-{i + 1:02}", f"bc{i + 5550109999}fa", f"1.2.3.{i + 300}", "5" * 25, "4111 1111 1111 1112")]
+    found = personal_data.find_personal_data(documents(spark, strict + loose + neither)).collect()
+    assert {len(r.spans) for r in found if r.doc_id < 160} == {1}
+    assert not any(r.spans for r in found if r.doc_id >= 160)
+
+
 def test_boosted_trees_learn_an_interaction():
     cells = [boosting.Cell((a, b), 100, 95 if a and b > 1 else 2) for a in (0, 1) for b in (0, 1, 2, 3)]
     trees = boosting.fit(cells)

@@ -3,10 +3,13 @@
 Generators propose spans with high recall. Spans of a strict format (a full e-mail
 address, an IP address in range, a card number with a right check digit, a phone
 number with its plus sign) are always kept. The other candidates look like them but
-fail the strict form: a phone number without the plus, a card number with a typing
-error. For these, boosted trees learn from the strict spans of the same corpus what
-the surroundings and the rest of the format of real personal data look like, and a
-threshold per kind, calibrated to a wanted precision, decides which are added.
+fail the strict form: a phone number without the plus, an address with an accented
+letter, a card number of 15 digits. Nothing is known about these, so they teach nothing. Boosted trees learn what
+personal data looks like from the strict spans of the same corpus, with what makes them
+strict hidden, and what it doesn't look like from candidates that can't be personal data,
+such as dates and digits within a code. A threshold per kind, calibrated to a wanted
+precision on these two, decides which of the others are added. A number of a card's
+length without a right check digit is no candidate: nothing else tells it from a card.
 """
 
 from __future__ import annotations
@@ -30,9 +33,14 @@ _STRICT = {
 # Loose forms: any address-like word, and any run of digits with the usual separators.
 _LOOSE_ADDRESS = r"(?<!\S)[^\s@]++@[^\s@]++"
 _LOOSE_NUMBER = r"(?<![0-9])[0-9(][0-9().\x20-]{5,}[0-9]"
+# Numbers that can't be personal data: dates, with or without a time, and one group of too many digits.
+_DAY, _MONTH, _YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "(?:19|20)[0-9]{2}"
+_NO_PERSONAL_NUMBER = (rf"^(?:{_YEAR}([.\x20-]){_MONTH}\1{_DAY}|{_DAY}([.\x20-]){_MONTH}\2{_YEAR}"
+                       r"|(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])(?:[01][0-9][0-5][0-9][0-5][0-9])?"
+                       r"|[0-9]{20,})$")
 
 _CANDIDATE = ("array<struct<kind:int,start:bigint,end:bigint,strict:boolean,"
-              "levels:array<int>>>")
+              "ruled_out:boolean,levels:array<int>>>")
 CONTEXT = 24
 
 
@@ -62,6 +70,7 @@ def _is_strict(kind: str, match: Column) -> Column:
 def _kind_of_number(match: Column) -> Column:
     count = F.length(_digits(match))
     return (F.when(match.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), KINDS.index("ip"))
+            .when(match.rlike("^00[1-9]") & (count <= 15), KINDS.index("phone"))  # 00 for the plus sign
             .when(count >= 13, KINDS.index("card")).otherwise(KINDS.index("phone")))
 
 
@@ -70,7 +79,7 @@ def _levels(text: Column, kind: Column, span: Column) -> Column:
 
     Kind, count of digits, separators, end of the last group, and what stands around it.
     """
-    match = F.regexp_replace(span["match"], r"^\+(?:[0-9]{1,2} )?", "")
+    match = F.regexp_replace(span["match"], r"^(?:\+|00)?(?:[0-9]{1,2} )?", "")
     before = F.substring(text, (F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1).cast("int"),
                          F.least(span["start"], F.lit(CONTEXT)).cast("int"))
     after = F.substring(text, (span["end"] + 1).cast("int"), F.lit(1))
@@ -84,6 +93,19 @@ def _levels(text: Column, kind: Column, span: Column) -> Column:
         before.rlike("(?i)mail|phone|tel|call|contact|card|address").cast("int"))
 
 
+def _is_ruled_out(text: Column, kind: Column, span: Column) -> Column:
+    """Whether a candidate without the strict form can't be personal data at all."""
+    match = span["match"]
+    before = F.substring(text, F.greatest(span["start"] - 5, F.lit(0)).cast("int") + 1,
+                         F.least(span["start"], F.lit(5)).cast("int"))
+    after = F.substring(text, (span["end"] + 1).cast("int"), F.lit(1))
+    # digits next to a letter belong to a code, but for "tel0..." and an extension "...x12"
+    in_code = before.rlike(r"(?i)(?<=[a-z_])(?<!tel|fax|phone|call|card)$") | after.rlike("[A-WYZa-wyz_]")
+    return (F.when(kind == KINDS.index("email"), ~match.rlike(r"@.*\."))
+            .when(kind == KINDS.index("ip"), True)  # a part above 255
+            .otherwise(in_code | (F.length(_digits(match)) < 7) | match.rlike(_NO_PERSONAL_NUMBER)))
+
+
 def candidates(text: Column) -> Column:
     """All candidate spans of a text, overlapping ones included; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
@@ -91,6 +113,7 @@ def candidates(text: Column) -> Column:
     def marked(spans: Column, kind, strict: bool) -> Column:
         return F.transform(spans, lambda s: F.struct(
             kind(s).alias("kind"), s["start"], s["end"], F.lit(strict).alias("strict"),
+            (F.lit(False) if strict else _is_ruled_out(text, kind(s), s)).alias("ruled_out"),
             _levels(text, kind(s), s).alias("levels")))
 
     def strict(kind: str) -> Column:
@@ -98,9 +121,11 @@ def candidates(text: Column) -> Column:
         return marked(spans, lambda _: F.lit(KINDS.index(kind)), True)
 
     def loose(certain: Column) -> Column:
+        numbers = F.filter(find_spans(text, _LOOSE_NUMBER), lambda s: (
+            (_kind_of_number(s["match"]) != KINDS.index("card")) | _has_check_digit(s["match"])))
         found = F.concat(
             marked(find_spans(text, _LOOSE_ADDRESS), lambda _: F.lit(KINDS.index("email")), False),
-            marked(find_spans(text, _LOOSE_NUMBER), lambda s: _kind_of_number(s["match"]), False))
+            marked(numbers, lambda s: _kind_of_number(s["match"]), False))
         # one that lies over a certain span says nothing new
         return F.concat(certain, F.filter(found, lambda x: ~F.exists(
             certain, lambda c: (c["start"] < x["end"]) & (x["start"] < c["end"]))))
@@ -117,21 +142,23 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", precision: float
     Rows count for themselves, repeated ones and null keys included. A null or empty text
     has no spans. A table without any strict span adds none.
 
-    ``precision``: the share of strict spans that candidates above the threshold must have.
+    ``precision``: the share of strict spans among all candidates above the threshold of which
+    it is known whether they are personal data. Those that can't be are never added.
     """
     found = store(docs.withColumn("spans", candidates(F.col(text_col))).drop(text_col), "personal-data")
     # as many rows as combinations of feature levels, whatever the size of the corpus
-    counts = (found.select(F.explode("spans").alias("s")).groupBy("s.levels")
+    counts = (found.select(F.explode("spans").alias("s")).where("s.strict or s.ruled_out").groupBy("s.levels")
               .agg(F.count("*").alias("rows"), F.sum(F.col("s.strict").cast("int")).alias("positive")))
     cells = sorted(boosting.Cell(tuple(r["levels"]), r["rows"], r["positive"]) for r in counts.collect())
     trees = boosting.fit(cells)
-    least = [boosting.threshold([c for c in cells if c.levels[0] == kind], trees, precision)
-             for kind in range(len(KINDS))]
+    own = [[c for c in cells if c.levels[0] == kind] for kind in range(len(KINDS))]
+    # a kind without strict spans goes by those of all kinds
+    least = [boosting.threshold(some if any(c.positive for c in some) else cells, trees, precision) for some in own]
 
     def kept(span: Column) -> Column:
         score = boosting.score_column(trees, lambda i: F.get(span["levels"], F.lit(i)))
         enough = F.get(F.array(*map(F.lit, least)), span["kind"])
-        return span["strict"] | (score >= enough)
+        return span["strict"] | (~span["ruled_out"] & (score >= enough))
 
     spans = F.transform(F.filter("spans", kept), lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["strict"].alias("strict")))
