@@ -81,6 +81,17 @@ def test_personal_data_without_the_strict_form_is_added(spark):
     assert not any(r.spans for r in found if r.doc_id >= 160)
 
 
+def test_addresses_are_redacted_whole(spark):
+    # invented addresses
+    texts = [f"{sentence(i, 5)} a{i}@example.com {sentence(i, 3)}" for i in range(40)]
+    texts += ["Write to ren\u00e9.dupont@example.com, or (jos\u00e9.gil@example.com).", "An <o'neil@example.com>!", "x *b@example.com* y"]
+    docs = documents(spark, texts)
+    found = personal_data.find_personal_data(docs).select("doc_id", F.col("spans").alias("found"))
+    clean = docs.join(found, "doc_id").where("doc_id >= 40").orderBy("doc_id").select(
+        personal_data.redact(F.col("text"), F.col("found"))).collect()
+    assert [r[0] for r in clean] == ["Write to [EMAIL], or ([EMAIL]).", "An <[EMAIL]>!", "x *[EMAIL]* y"]
+
+
 def test_boosted_trees_learn_an_interaction():
     cells = [boosting.Cell((a, b), 100, 95 if a and b > 1 else 2) for a in (0, 1) for b in (0, 1, 2, 3)]
     trees = boosting.fit(cells)

@@ -30,8 +30,10 @@ _STRICT = {
     "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Loose forms: any address-like word, and any run of digits with the usual separators.
-_LOOSE_ADDRESS = r"(?<!\S)[^\s@]++@[^\s@]++"
+# Loose forms: an address with letters of any script, an apostrophe or a quoted name, without
+# the punctuation around it; and any run of digits with the usual separators.
+_LOOSE_ADDRESS = (r"(?:\G|(?<![\p{L}\p{M}\p{N}._%+-]))[\p{L}\p{M}\p{N}._%+-]++(?:['\u2019][\p{L}\p{M}\p{N}._%+-]++){0,2}+"
+                  r"\"?+@[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++)*+")
 _LOOSE_NUMBER = r"(?<![0-9])[0-9(][0-9().\x20-]{5,}[0-9]"
 # Numbers that can't be personal data: dates, with or without a time, and one group of too many digits.
 _DAY, _MONTH, _YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "(?:19|20)[0-9]{2}"
@@ -126,9 +128,9 @@ def candidates(text: Column) -> Column:
         found = F.concat(
             marked(find_spans(text, _LOOSE_ADDRESS), lambda _: F.lit(KINDS.index("email")), False),
             marked(numbers, lambda s: _kind_of_number(s["match"]), False))
-        # one that lies over a certain span says nothing new
+        # one that lies within a certain span says nothing new; one that reaches beyond it may be the whole
         return F.concat(certain, F.filter(found, lambda x: ~F.exists(
-            certain, lambda c: (c["start"] < x["end"]) & (x["start"] < c["end"]))))
+            certain, lambda c: (c["start"] <= x["start"]) & (x["end"] <= c["end"]))))
 
     some = text.rlike(r"@|[0-9][0-9().\x20-]{5}")
     return F.when(some, let(F.concat(*map(strict, KINDS)), loose)).otherwise(F.array().cast(_CANDIDATE))
