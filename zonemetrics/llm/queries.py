@@ -17,6 +17,7 @@ from zonemetrics.llm import (
     token_files,
 )
 from zonemetrics.llm.common import read_raw
+from zonemetrics.llm.lexical_search import rank_documents
 from zonemetrics.llm.near_duplicates import find_near_duplicates
 from zonemetrics.llm.token_counts import count_tokens
 from zonemetrics.llm.top_products import top_products
@@ -141,3 +142,8 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents drawn so that sources, languages and topics have tempered shares of all words."""
     drawn = mixing.mix(read_raw(spark, root, "documents"), explain=True, share=0.6)
     return drawn.select("doc_id", "source", "lang", "topic", "probability")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that score highest for the words of each benchmark item."""
+    return rank_documents(read_raw(spark, root, "documents"), read_raw(spark, root, "benchmark"))
