@@ -29,6 +29,22 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_blocks(rows: DataFrame, value: Column, size: int, label: str) -> DataFrame:
+    """The values of all rows in stored blocks of about ``size``: (block, rows), with the number of blocks in ``blocks``."""
+    blocks = rows.count() // size + 1
+    return store(rows.groupBy(F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)).cast("int").alias("block"))
+                 .agg(F.collect_list(value).alias("rows")).withColumn("blocks", F.lit(blocks)), label)
+
+
+def meet_blocks(index: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every row of ``index`` with the ``rows`` of every block from ``in_blocks``.
+
+    Few blocks travel to the index, and not the other way round: they are stored, so Spark knows their size.
+    """
+    last = (blocks.agg(F.max("blocks")).first()[0] or 1) - 1
+    return index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(last)))).join(blocks.select("block", "rows"), "block")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from zonemetrics.llm.common import store
+from zonemetrics.llm.common import in_blocks, meet_blocks, store
 from zonemetrics.session import new_workspace
 
 #: Terms, with repeats, of the documents of one grid. A longer document has a grid of its own.
@@ -211,19 +211,6 @@ def _item_terms(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return counted.groupBy("item", "term").agg(F.sum("times").alias("times"))
 
 
-def _blocks(rows: DataFrame, columns: Any, size: int, label: str) -> DataFrame:
-    """Rows in blocks of about ``size``: (block, rows), with the number of blocks in ``blocks``."""
-    blocks = rows.count() // size + 1
-    return store(rows.groupBy(F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)).cast("int").alias("block"))
-                 .agg(F.collect_list(columns).alias("rows")).withColumn("blocks", F.lit(blocks)), label)
-
-
-def _ask(index: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Every part of the index with every block; small blocks travel to the index, not the other way round."""
-    count = (blocks.agg(F.max("blocks")).first()[0] or 1) - 1
-    return index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count)))).join(blocks.select("block", "rows"), "block")
-
-
 def search(index: DataFrame, size: CorpusSize, items: DataFrame, k: int = 20, item_col: str = "item_id",
            text_col: str = "text") -> DataFrame:
     """(item, rank, key, score): the ``k`` documents of a stored index that score highest for each item.
@@ -243,8 +230,8 @@ def search(index: DataFrame, size: CorpusSize, items: DataFrame, k: int = 20, it
                 yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in known], pa.binary()),
                                                   pa.array([n for _, n in known], pa.int64())], ["term", "held"])
 
-    vocabulary = _blocks(wanted.select("term").distinct(), F.col("term"), 50 * ITEM_ROWS, "vocabulary")
-    held = (_ask(index.select("terms", "held"), vocabulary).select("terms", "held", "rows")
+    vocabulary = in_blocks(wanted.select("term").distinct(), F.col("term"), 50 * ITEM_ROWS, "vocabulary")
+    held = (meet_blocks(index.select("terms", "held"), vocabulary).select("terms", "held", "rows")
             .mapInArrow(occurrences, "term binary, held long").groupBy("term").agg(F.sum("held").alias("held")))
     weight = F.floor(1000 * F.ln(F.lit(2.0 * size.documents + 2) / (2 * F.col("held") + 1)))
     weighted = (wanted.join(held, "term").select("item", "term", (weight * F.col("times")).alias("weight"))
@@ -265,8 +252,8 @@ def search(index: DataFrame, size: CorpusSize, items: DataFrame, k: int = 20, it
                         yield pa.RecordBatch.from_arrays([asked.field(0).take(pa.array([i] * len(columns))),
                                                           names.values.take(pa.array(columns)), pa.array(scores)], schema.names)
 
-    blocks = _blocks(weighted, F.struct("item", "terms", "weights"), ITEM_ROWS, "items")
-    found = (_ask(index.drop("held"), blocks).select("keys", "terms", "sizes", "quarters", "tops", "rows").mapInArrow(best, schema))
+    blocks = in_blocks(weighted, F.struct("item", "terms", "weights"), ITEM_ROWS, "items")
+    found = (meet_blocks(index.drop("held"), blocks).select("keys", "terms", "sizes", "quarters", "tops", "rows").mapInArrow(best, schema))
     rank = F.row_number().over(W.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("key")))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("item", "rank", "key", "score")
 

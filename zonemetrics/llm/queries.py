@@ -17,6 +17,7 @@ from zonemetrics.llm import (
     token_files,
 )
 from zonemetrics.llm.common import read_raw
+from zonemetrics.llm.graph_search import nearest_vectors
 from zonemetrics.llm.lexical_search import rank_documents
 from zonemetrics.llm.near_duplicates import find_near_duplicates
 from zonemetrics.llm.token_counts import count_tokens
@@ -147,3 +148,8 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
     """The 20 documents that score highest for the words of each benchmark item."""
     return rank_documents(read_raw(spark, root, "documents"), read_raw(spark, root, "benchmark"))
+
+
+def nearest_by_graph(spark: SparkSession, root: str) -> DataFrame:
+    """About the 20 nearest vectors by inner product for every twentieth vector, found along a graph."""
+    return nearest_vectors(read_raw(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
