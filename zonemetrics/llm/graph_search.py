@@ -24,17 +24,19 @@ SHARD_ROWS = 10_000
 QUERY_ROWS = 1000
 #: Links of a vector, and vectors kept in view while it is linked and while a query searches.
 LINKS, BUILD_BEAM, SEARCH_BEAM = 32, 64, 128
+#: Points chosen by lot where every walk may start, so that crowds far from all others are found.
+STARTS = 64
 #: A link goes if a kept neighbour is nearer to its end by this factor (squared distances).
 RELAXED = 1.2 ** 2
 #: Vectors in view that are opened at once.
 OPENED = 4
 
-_SHARD = "ids array<array<bigint>>, vectors binary, links binary, start int"
+_SHARD = "ids array<array<bigint>>, vectors binary, links binary, starts array<int>"
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
-def beam_search(points: np.ndarray, links: np.ndarray, start: int, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, the ``beam`` best points that a walk along the links meets, best first, and their products.
+def beam_search(points: np.ndarray, links: np.ndarray, starts: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, the ``beam`` best points that a walk from ``starts`` meets, best first, and their products.
 
     Places left over hold -1.
     """
@@ -42,9 +44,12 @@ def beam_search(points: np.ndarray, links: np.ndarray, start: int, queries: np.n
     best = np.full((len(queries), beam), -1, np.int64)
     products = np.full((len(queries), beam), -np.inf, np.float32)
     opened = np.ones((len(queries), beam), bool)
-    best[:, 0], products[:, 0], opened[:, 0] = start, queries @ points[start], False
+    product = queries @ points[starts].T
+    order = np.argsort(-product, axis=1, kind="stable")
+    best[:, :len(starts)], products[:, :len(starts)] = starts[order], np.take_along_axis(product, order, 1)
+    opened[:, :len(starts)] = False
     seen = np.full((len(queries), len(points)), -1, np.int32)
-    seen[:, start] = 0
+    seen[:, starts] = 0
     while True:
         active = everyone[~opened.all(1)]
         if not len(active):
@@ -87,16 +92,14 @@ def _prune(points: np.ndarray, nodes: np.ndarray, near: np.ndarray, products: np
     return kept
 
 
-def build_graph(points: np.ndarray) -> tuple[np.ndarray, int]:
-    """(links of each point, where to start) for points of length 1. New points come in growing groups."""
+def build_graph(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(links of each point, where walks start) for points of length 1. New points come in growing groups."""
     order = np.random.default_rng(0).permutation(len(points))
-    start = int(np.argmax(points @ points.mean(0)))
-    order = np.concatenate([[start], order[order != start]])
     links = np.full((len(points), LINKS), -1, np.int64)
     done = 1
     while done < len(points):
         new = order[done:done + min(max(done // 4, 1), QUERY_ROWS)]
-        near, products = beam_search(points, links, start, points[new], BUILD_BEAM)
+        near, products = beam_search(points, links, order[:min(done, STARTS)], points[new], BUILD_BEAM)
         links[new] = _prune(points, new, near, products)
         # and back again: the nearest newcomers join the links that a point has
         source, place = np.nonzero(links[new] >= 0)
@@ -116,10 +119,35 @@ def build_graph(points: np.ndarray) -> tuple[np.ndarray, int]:
             nearest = np.argsort(-products, axis=1, kind="stable")
             near, products = np.take_along_axis(near, nearest, 1), np.take_along_axis(products, nearest, 1)
             full = (near >= 0).sum(1) > LINKS
-            links[nodes[~full]] = near[~full, :LINKS] if near.shape[1] >= LINKS else links[nodes[~full]]
+            links[nodes[~full]] = near[~full, :LINKS]
             links[nodes[full]] = _prune(points, nodes[full], near[full], products[full])
         done += len(new)
-    return links, start
+    return _bridge(points, links, order[:STARTS]), order[:STARTS]
+
+
+def _reached(links: np.ndarray, front: np.ndarray) -> np.ndarray:
+    reached = np.zeros(len(links), bool)
+    while len(front):
+        reached[front] = True
+        ends = np.unique(links[front])
+        front = ends[(ends >= 0) & ~reached[ends]]
+    return reached
+
+
+def _bridge(points: np.ndarray, links: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Add links to points that no walk from the starts reaches, such as those of a dense crowd that links only to itself."""
+    turn = 0
+    while len(lost := np.flatnonzero(~_reached(links, starts))):
+        near = np.concatenate([beam_search(points, links, starts, points[lost[at:at + QUERY_ROWS]], BUILD_BEAM)[0]
+                               for at in range(0, len(lost), QUERY_ROWS)])
+        # one more link per point and turn; later turns try the next nearest ones, so that no point gets very many
+        place = np.minimum(turn, (near >= 0).sum(1) - 1)
+        ends, first = np.unique(near[np.arange(len(lost)), place], return_index=True)
+        more = np.full((len(links), 1), -1, np.int64)
+        more[ends, 0] = lost[first]
+        links = np.concatenate([links, more], axis=1)
+        turn += 1
+    return links
 
 
 def _lengthened(vectors: np.ndarray) -> np.ndarray:
@@ -132,19 +160,19 @@ def _lengthened(vectors: np.ndarray) -> np.ndarray:
 
 def build_shards(vectors: DataFrame, width: int) -> DataFrame:
     """Graphs over all rows (ids, v, length), one row each."""
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches, pa.schema([("ids", pa.list_(pa.int64())), ("v", pa.list_(pa.float64()))]))
-        for at in range(0, len(rows), 2 * SHARD_ROWS):
-            part = rows.slice(at, 2 * SHARD_ROWS).combine_chunks()
-            data = part.column("v").combine_chunks().flatten().to_numpy().reshape(-1, width)
-            links, start = build_graph(_lengthened(data))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part.column("ids").to_pylist()], pa.list_(pa.list_(pa.int64()))), pa.array([data.tobytes()], pa.binary()),
-                 pa.array([links.astype("<i4").tobytes()], pa.binary()), pa.array([start], pa.int32())],
-                ["ids", "vectors", "links", "start"])
+    def build(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        data = rows.column("v").combine_chunks().flatten().to_numpy().reshape(-1, width)
+        links, starts = build_graph(_lengthened(data))
+        return pa.table({"ids": pa.array([rows.column("ids").to_pylist()], pa.list_(pa.list_(pa.int64()))), "vectors": [data.tobytes()],
+                         "links": [links.astype("<i4").tobytes()], "starts": pa.array([starts.tolist()], pa.list_(pa.int32()))})
 
-    shards = vectors.count() // SHARD_ROWS + 1
-    return (vectors.repartitionByRange(shards, "length", F.xxhash64("v")).select("ids", "v").mapInArrow(build, _SHARD))
+    # lengths within a factor of about 1.4 go together, in as many shards as their number asks for
+    size = F.round(2 * F.log2("length")).cast("int")
+    sizes = vectors.groupBy(size.alias("size")).agg((F.floor(F.count("*") / SHARD_ROWS) + 1).alias("shards"))
+    dealt = vectors.withColumn("size", size).join(F.broadcast(sizes), "size")  # a few thousand sizes at most
+    return (dealt.select("size", F.pmod(F.xxhash64("v"), "shards").alias("shard"), "ids", "v")
+            .groupBy("size", "shard").applyInArrow(build, _SHARD))
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -170,12 +198,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, id_col: str =
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, data, links, start, asked in zip(*batch.columns, strict=True):
+            for ids, data, links, starts, asked in zip(*batch.columns, strict=True):
                 own = np.frombuffer(data.as_py()).reshape(-1, width)
                 names, wanted = asked.values.field(0).to_numpy(), asked.values.field(1).flatten().to_numpy().reshape(-1, width)
                 # a query's own length changes no order, and it has nothing in the added coordinate
                 walkers = np.column_stack([wanted / np.abs(wanted).max(1, keepdims=True), np.zeros(len(wanted))]).astype(np.float32)
-                best, _ = beam_search(_lengthened(own), np.frombuffer(links.as_py(), "<i4").reshape(-1, LINKS), start.as_py(),
+                best, _ = beam_search(_lengthened(own), np.frombuffer(links.as_py(), "<i4").reshape(len(own), -1), starts.values.to_numpy(),
                                       walkers, max(SEARCH_BEAM, 2 * k))
                 offsets, flat = ids.values.offsets.to_numpy() - ids.values.offsets[0].as_py(), ids.values.flatten().to_numpy()
                 for i, name in enumerate(names):
@@ -190,7 +218,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, id_col: str =
                                                      ["query_id", "vec_id", "score"])
 
     queries = in_blocks(rows.where("is_query").select("id", "v"), F.struct("id", "v"), QUERY_ROWS, "query-vectors")
-    found = meet_blocks(shards, queries).select("ids", "vectors", "links", "start", "rows").mapInArrow(search, _FOUND)
+    found = meet_blocks(shards, queries).select("ids", "vectors", "links", "starts", "rows").mapInArrow(search, _FOUND)
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (found.withColumn("rank", rank).where(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
