@@ -53,22 +53,24 @@ def round_half_even(col: Column | str, digits: int) -> Column:
 def ratio_round_half_up(num: Column | str, den: Column | str, digits: int) -> Column:
     """``num / den`` rounded to ``digits`` decimals, halves away from zero, exactly.
 
-    Both inputs are whole numbers (longs); the rounding is done in integer
-    arithmetic, so no binary floating-point tie is ever misjudged. Null when
-    ``den`` is null or 0.
+    Both inputs are whole numbers of up to 30 digits; the rounding is done in whole decimals,
+    so no binary floating-point tie is ever misjudged. Ratios too large for a double to
+    have decimals aren't rounded. Null when ``den`` is null or 0.
     """
-    n = _c(num).cast("long")
-    d = _c(den).cast("long")
+    n = _c(num).cast("decimal(38,0)")
+    d = _c(den).cast("decimal(38,0)")
     scale = 10 ** digits
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
     an, ad = F.abs(n), F.abs(d)
-    q = (an * F.lit(2 * scale) + ad) / (ad * F.lit(2))
-    whole = F.floor(q)
+    ratio = n.cast("double") / F.nullif(d, F.lit(0)).cast("double")
+    small = F.abs(ratio) < 1e15 / scale
+    q = (an * F.lit(2 * scale) + ad).cast("double") / F.nullif(ad * F.lit(2), F.lit(0)).cast("double")
+    whole = F.floor(F.when(small, q)).cast("decimal(20,0)")
     # floor of an exact rational: correct it with integer arithmetic in case the
     # double division landed on the wrong side of an integer.
     whole = F.when((whole * ad * 2) > (an * F.lit(2 * scale) + ad), whole - 1).otherwise(whole)
     whole = F.when(((whole + 1) * ad * 2) <= (an * F.lit(2 * scale) + ad), whole + 1).otherwise(whole)
-    return F.when(d.isNotNull() & (d != 0) & n.isNotNull(), sign * whole.cast("double") / F.lit(float(scale)))
+    return F.when(small, sign * whole.cast("double") / F.lit(float(scale))).otherwise(ratio)
 
 
 def safe_ratio(num: Column | str, den: Column | str) -> Column:

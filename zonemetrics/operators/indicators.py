@@ -236,7 +236,7 @@ def air_candidates(polls: DataFrame) -> DataFrame:
             .select("poll_id", F.col("d.uid").alias("uid"), "horodatage",
                     F.col("d.lon").alias("lon"), F.col("d.lat").alias("lat"),
                     parse_number(F.col("d.aqi")).alias("indice_qualite_air"),
-                    aqi.try_cast("decimal(24,6)").alias("_aqi_dec")))
+                    aqi.try_cast("decimal(38,6)").alias("_aqi_dec")))
 
 
 def air_readings(polls: DataFrame, zones: DataFrame, keep_exact: bool = False) -> DataFrame:
@@ -249,22 +249,26 @@ def air_readings(polls: DataFrame, zones: DataFrame, keep_exact: bool = False) -
 def air_quality_idw(readings: DataFrame, centres: DataFrame, max_zone: int = LAST_ZONE) -> DataFrame:
     """Mean index per district with readings; other districts filled by inverse-distance weighting.
 
-    Known means are exact decimal means rounded half away from zero. A missing
+    Known means are exact decimal means rounded half away from zero; only values too large
+    for that are added up as doubles. A missing
     district gets sum(w*v)/sum(w) over known districts, w = 1/max(d^2, 1e-9),
-    d = planar distance between centres, rounded to 2 decimals. The list of known
+    d = planar distance between centres, rounded to 2 decimals. A district without a
+    centre gives no other its value and gets none. The list of known
     districts is bounded by the district table, so it is gathered with a window
     over that small table and every missing district reads it: no cross join.
     """
-    scaled = (F.col("_aqi_dec") * F.lit(1_000_000)).cast("long")
-    known = readings.groupBy("arrondissement").agg(F.sum(scaled).alias("_s"), F.count("*").alias("_c"))
-    known = known.select("arrondissement",
-                         ratio_round_half_up(F.col("_s"), F.col("_c") * F.lit(1_000_000), 2).alias("_known"))
+    known = readings.groupBy("arrondissement").agg(
+        F.try_sum("_aqi_dec").alias("_s"), F.count("*").alias("_c"), F.count("_aqi_dec").alias("_exact"),
+        F.avg("indice_qualite_air").alias("_mean"))
+    exact = (F.col("_exact") == F.col("_c")) & (F.abs("_s") < 1e24)
+    known = known.select("arrondissement", F.when(exact, ratio_round_half_up(
+        F.when(exact, F.col("_s")) * F.lit(1_000_000), F.col("_c") * F.lit(1_000_000), 2)).otherwise(F.col("_mean")).alias("_known"))
     base = (all_zones(readings.sparkSession).where(F.col("arrondissement") <= max_zone)
             .join(centres.select("arrondissement", "lon", "lat"), "arrondissement", "left")
             .join(known, "arrondissement", "left"))
     everyone = Window.partitionBy(F.lit(1))
     base = base.withColumn("_ref", F.collect_list(
-        F.when(F.col("_known").isNotNull(), F.struct(F.col("lon").alias("x"), F.col("lat").alias("y"),
+        F.when(F.col("_known").isNotNull() & F.col("lon").isNotNull() & F.col("lat").isNotNull(), F.struct(F.col("lon").alias("x"), F.col("lat").alias("y"),
                                                       F.col("_known").alias("v")))).over(everyone))
     weights = F.expr("transform(_ref, r -> struct(1.0D / greatest(pow(r.x - lon, 2) + pow(r.y - lat, 2), 1e-9D) "
                      "AS w, r.v AS v))")
@@ -275,7 +279,7 @@ def air_quality_idw(readings: DataFrame, centres: DataFrame, max_zone: int = LAS
                     round_half_even(num / den, 2))
     out = base.select("arrondissement",
                       F.coalesce(F.col("_known"), filled).alias("indice_qualite_air"),
-                      F.col("_known").isNull().alias("interpolated"), F.size("_ref").alias("_nk"))
+                      F.col("_known").isNull().alias("interpolated"), F.count("_known").over(everyone).alias("_nk"))
     return out.where(F.col("_nk") > 0).drop("_nk")
 
 

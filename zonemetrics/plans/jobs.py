@@ -50,10 +50,12 @@ def write_quality_reports(report: DataFrame, out: str, input_path, output_path)
 
 
 def sales_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per source year: rows each cleaning step removed or changed; also written as one JSON document per year."""
-    report = materialize(_clean(spark, root)[1])
-    out = f"{table_root(spark, root)}/sales_reports/snapshot={snapshots.snapshot_id()}"
-    write_quality_reports(report, out, F.lit(table_path(root, "mutations")), F.lit(None).cast("string"))
+    """Per source year: rows each cleaning step removed or changed; also written as one JSON document per year,
+    beside the clean rows that it names as its output."""
+    clean, report = _clean(spark, root)
+    report, tables, sid = materialize(report), table_root(spark, root), snapshots.snapshot_id()
+    path = snapshots.write_snapshot(clean, f"{tables}/sales", sid)
+    write_quality_reports(report, f"{tables}/sales_reports/snapshot={sid}", F.lit(table_path(root, "mutations")), F.lit(path))
     return report
 
 
@@ -103,6 +105,22 @@ def approx_median_price(spark: SparkSession, root: str) -> DataFrame:
     return market.approx_yearly_medians(_clean(spark, root)[0])
 
 
+def price_quantiles_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Price quartiles per district over all sales up to each year; every year extends the stored summaries."""
+    from zonemetrics.operators.quantiles import extend_summaries, quantiles_of
+
+    clean = materialize(_clean(spark, root)[0].select("annee", "arrondissement", "prix_m2"))
+    table = f"{new_workspace(spark, 'price_summaries')}/prix_m2"
+    years = sorted(r[0] for r in clean.select("annee").distinct().collect())
+    loads = [spark.read.parquet(extend_summaries(spark, table, year, clean.where(F.col("annee") == year), "arrondissement", "prix_m2"))
+             .withColumn("annee", F.lit(year).cast("int")) for year in years]
+    if not loads:
+        return spark.createDataFrame([], "arrondissement int, annee int, nb_ventes long, prix_m2_q1 double, prix_m2_mediane double, prix_m2_q3 double")
+    quartiles = {"prix_m2_q1": 0.25, "prix_m2_mediane": 0.5, "prix_m2_q3": 0.75}
+    return quantiles_of(reduce(DataFrame.unionByName, loads), quartiles).select(
+        "arrondissement", "annee", F.col("n").alias("nb_ventes"), *quartiles)
+
+
 def build_housing_typology(spark: SparkSession, root: str) -> DataFrame:
     """Typology shares; replaces the typology table unless the result is empty."""
     typology = market.housing_typology(_clean(spark, root)[0])

@@ -36,6 +36,7 @@ def publish_star(star: tuple[DataFrame, DataFrame, DataFrame], tables: str) -> N
 
 
 def publish_features(features: DataFrame, tables: str) -> None:
-    """Add one FeatureCollection as the newest version of a table with a lasting name."""
-    snapshots.write_snapshot(serving.feature_collection(features), f"{tables}/arrondissements_enrichis.geojson",
-                             snapshots.snapshot_id(), fmt="text")
+    """Write one FeatureCollection as a new version, and put it in place of the current file in one step."""
+    folder, sid = f"{tables}/geojson", snapshots.snapshot_id()
+    version = snapshots.write_snapshot(serving.feature_collection(features).coalesce(1), f"{folder}/versions", sid, fmt="text")
+    snapshots.put_in_place(features.sparkSession, version, f"{folder}/arrondissements_enrichis.geojson")

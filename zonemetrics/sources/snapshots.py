@@ -55,6 +55,22 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(jpath, True).close()
 
 
+def put_in_place(spark: SparkSession, written: str, target: str) -> None:
+    """Make the one data file in folder ``written`` the file ``target``, whole and in one step.
+
+    Readers of ``target`` get the earlier file or the new one, never a part. The folder keeps its own copy.
+    """
+    fs, folder, jvm = _fs(spark, written)
+    part = next(s.getPath() for s in fs.listStatus(folder) if not s.getPath().getName().startswith(("_", ".")))
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    place = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(target))
+    copy = jvm.org.apache.hadoop.fs.Path(place.getParent(), f".{place.getName()}-{folder.getName()}")
+    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, part, fs, copy, False, conf)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(place.toUri(), conf).rename(copy, place, options)
+
+
 def snapshot_path(root: str, sid: str) -> str:
     return f"{root.rstrip('/')}/snapshot={sid}"
 
