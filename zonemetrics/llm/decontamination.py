@@ -153,7 +153,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, item_col: str = "item_id
     A match has the item's key as text and the places of its words, end exclusive. It is
     at least 10 words long, or as long as its whole item. Rows count for themselves; null
     and empty texts have no words; an item with a null key has matches with a null key.
-    ``docs`` may have any other columns.
+    ``docs`` may have any other columns but these two and ``_found``.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
@@ -183,5 +183,6 @@ def words_hit(matches: Column) -> Column:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark passage."""
-    return find_matches(docs, benchmark).where(F.size("matches") == 0).select(*docs.columns)
+    """The rows of ``docs``, with any columns, whose text holds no benchmark passage."""
+    whole = docs.select("text", F.struct("*").alias("row"))
+    return find_matches(whole, benchmark).where(F.size("matches") == 0).select("row.*")

@@ -37,7 +37,9 @@ class Language(NamedTuple):
 
 
 def letters_of(text: str) -> bytes:
-    """The words of a text in lower case, without digits and signs."""
+    """The words of a text in lower case, without digits and signs; empty if it has no letter."""
+    if not any(map(str.isalpha, text)):  # word characters include signs such as ½
+        return b""
     return _OTHERS.sub(" ", text.lower()).strip().encode()
 
 
@@ -66,7 +68,7 @@ class Identifier:
         """(language, score from 0 to 1, margin as a share of the second smallest size)."""
         data = letters_of(text or "")
         if not data or not self.names:
-            return UNKNOWN, 0.0, 0.0
+            return UNKNOWN, 0.0, float(bool(data))
         for compressors, block in self.looks:
             blocks = [data[at:at + block] for at in range(0, len(data), block)]
             sizes = [sum(len(compress(b)) for b in blocks) for compress in compressors]
@@ -81,7 +83,8 @@ class Identifier:
 def identify_language(text: Column, languages: list[Language]) -> Column:
     """Struct of ``lang``, ``score`` and ``rejected`` for a text.
 
-    Null texts and texts without letters are ``und``, with score 0, and rejected.
+    Null texts and texts without letters are ``und``, with score 0, and rejected. If
+    ``languages`` is empty, all others are ``und`` too, but not rejected.
     """
     @F.arrow_udf("struct<lang:string,score:double,rejected:boolean>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

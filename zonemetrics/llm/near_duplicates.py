@@ -144,11 +144,11 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """The row with the smallest key of each near-duplicate group, with all its columns.
 
     Keys may repeat: rows are told apart by key and text together, so every group keeps
-    exactly one row. Rows without a key come behind all others.
+    exactly one row. Rows without a key come behind all others. Keys may have any type
+    that can be ordered, and ``docs`` any other columns.
     """
-    keyed = docs.withColumn("_key", F.struct(
-        F.col(id_col).isNull().alias("last"), F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("id"),
-        F.xxhash64(F.col(text_col)).alias("text")))
-    groups = find_near_duplicates(keyed, "_key", text_col)
-    kept = groups.where("_key = component_id").select("_key").distinct()
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    key = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text"))
+    keyed = docs.select(key.alias("key"), F.col(text_col).alias("text"), F.struct("*").alias("row"))
+    groups = find_near_duplicates(keyed, "key", "text")
+    kept = groups.where("key = component_id").select("key").distinct()
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -28,10 +28,10 @@ _FOUND = "block int, found array<struct<query_id:bigint,vec_id:bigint,score:bigi
 
 
 def scaled(vector: Column, scale: int) -> Column:
-    """Each component times ``scale``, rounded down; null for vectors with a null, non-finite or too large one."""
-    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).try_cast("int").cast("double"))
+    """Each component times ``scale``, rounded down; null for vectors with a null or non-finite one."""
+    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.when(finite & F.forall(whole, lambda x: x.isNotNull()), whole)
+    return F.when(finite, whole)
 
 
 def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int,
@@ -62,13 +62,17 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, scale: int = 64,
 
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller id. A query
     never finds its own id. Rows with a null id, or a vector that ``scaled`` turns into null,
-    take no part; shorter vectors count as if they ended in zeros.
+    take no part; shorter vectors count as if they ended in zeros. Raises OverflowError
+    for vectors so long that a score may not fit into 64 bits.
     """
     rows = store(vectors.select(F.col(id_col).cast("long").alias("id"), scaled(F.col(vector_col), scale).alias("v"),
                                 F.coalesce(is_query, F.lit(False)).alias("is_query"))
                  .where("id is not null and v is not null")
                  .withColumn("length", F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))), "vectors")
-    width, queries = rows.agg(F.max(F.size("v")), F.count_if("is_query")).first()
+    width, queries, longest, asking = rows.agg(
+        F.max(F.size("v")), F.count_if("is_query"), F.max("length"), F.max(F.when(F.col("is_query"), F.col("length")))).first()
+    if (longest or 0) * (asking or 0) >= 2 ** 63:
+        raise OverflowError("vectors are too long for whole scores of 64 bits")
     width = max(width or 0, 1)
     # any rotation gives the same results, so a few rows are enough to choose a good one
     sample = rows.orderBy(F.xxhash64("id")).limit(ROTATION_ROWS).select("v").collect()
