@@ -8,7 +8,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from zonemetrics.llm import boosting, decontamination, mixing, near_duplicates, personal_data, quality, secret_scan
+from zonemetrics.llm import (
+    boosting,
+    decontamination,
+    language_id,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality,
+    secret_scan,
+    tokenizing,
+)
 from zonemetrics.llm.common import find_spans
 from zonemetrics.llm.components import connected_components
 from zonemetrics.llm.language_id import identify_language, learn_languages
@@ -303,3 +313,45 @@ def test_empty_tables(spark, tokenizer):
         assert empty.count() == 0
 
 
+
+
+def test_tokens_of_every_letter_and_of_random_texts(tokenizer):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer)
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha()]
+    draw = np.random.default_rng(5)
+    signs = list("aB,. \n\t1'<|>éİ́ड़中　")
+    texts = ["".join(draw.choice(signs, n)) for n in draw.integers(0, 40, 3000)]
+    texts += [f"a{c}b, {c}." for c in letters] + ["<|endoftext|> x <|ENDOFTEXT|>, A1.", None, "", "Word, " * 2000]
+    got = [[] for _ in texts]
+    for i, words in tokenizing.TextEncoder(tokenizer, list).encode(t or "" for t in texts):
+        got[i] += sum(words, [])
+    assert got == [e.ids for e in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+
+
+def test_survivors_keep_columns_with_clashing_names(spark):
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([("b", passage, 7, 8, 9), ("a", "clean words", 1, 2, 3), (None, "clean words", 4, 5, 6)],
+                                 "doc_id string, text string, n_words int, _found int, _key int")
+    benchmark = spark.createDataFrame([("q", passage)], "item_id string, text string")
+    clean = decontamination.remove_contaminated(docs, benchmark)
+    assert clean.columns == docs.columns
+    assert set(map(tuple, clean.collect())) == {(None, "clean words", 4, 5, 6), ("a", "clean words", 1, 2, 3)}
+    single = near_duplicates.keep_one_per_group(docs)
+    assert single.columns == docs.columns
+    assert sorted(map(tuple, single.collect())) == [("a", "clean words", 1, 2, 3), ("b", passage, 7, 8, 9)]
+
+
+def test_signs_are_no_letters_and_unknown_languages_reject_nothing():
+    english = [language_id.Language("en", 1, b"the cat sat on the mat")]
+    assert language_id.Identifier(english).identify("½ ² ①") == ("und", 0.0, 0.0)
+    assert language_id.Identifier([]).identify("some words")[2] > language_id.NARROW
+
+
+def test_very_long_vectors_take_part(spark):
+    vectors = spark.createDataFrame([(1, [4e7, 0.0]), (2, [1.0, 0.0]), (3, [2.0, 0.0])], "vec_id long, embedding array<double>")
+    found = top_products(vectors, F.col("vec_id") == 2, 2).collect()
+    assert [(r.vec_id, r.score) for r in found] == [(1, int(4e7) * 64 * 64), (3, 2 * 64 * 64)]
+    with pytest.raises(OverflowError):
+        top_products(vectors.select("vec_id", F.transform("embedding", lambda x: x * 1e9).alias("embedding")), F.lit(True), 2)

@@ -109,8 +109,9 @@ class TextEncoder:
             core = word[:-1] if word and word[-1] in self.ends else word
             if self.folds and core.isascii():
                 core = core.lower()
-            # lower case may turn a letter into a letter and a mark
-            if not (self.plain and core.isalpha() and core.lower().isalpha()):
+            # normal form may turn a letter into a letter and a mark, which the patterns split
+            if not (self.plain and core.isalpha() and (
+                    core.isascii() or self.tokenizer.normalizer.normalize_str(core).isalpha())):
                 others.append(word)
                 continue
             if core not in self.known:
