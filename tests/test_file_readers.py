@@ -54,3 +54,19 @@ def test_landing_takes_files_and_folders_and_reports_what_is_missing(spark, tmp_
         "one": ("success", 5), "many": ("success", 6), "none": ("error", None)}
     landed = spark.read.parquet(f"{out}/snapshot=s1").collect()
     assert sorted((r.source, bytes(r.content)) for r in landed) == [("many", b"123"), ("many", b"123"), ("one", b"12345")]
+
+
+def test_feed_files_hold_one_document_or_many(spark, tmp_path):
+    """Documents made up for the test."""
+    air = '{\n "status": "%s",\n "data": [{"uid": %d, "lat": 1.5, "lon": 2.0}]\n}'
+    bikes = '[{"stationcode": "%s",\n "coordonnees_geo": {"lon": 2.0, "lat": 1.5}}, {"stationcode": "%s"}]'
+    for feed, one, many in (("air", air % ("ok", 1), [air % ("ok", 2), air % ("error", 3), air % ("ok", 4)]),
+                            ("velib", bikes % ("a", "b"), [bikes % ("c", "d"), "[]", bikes % ("e", "f")])):
+        (tmp_path / feed).mkdir()
+        (tmp_path / feed / "one.json").write_text(one)
+        (tmp_path / feed / "many.json").write_text("".join(f"{document}\n\x1e" for document in many))
+        (tmp_path / feed / "none.json").write_text("")
+    rows = files.read_feed_files(spark, str(tmp_path / "air"), str(tmp_path / "velib"))
+    assert sorted(tuple(r) for r in rows.select("feed", "station").collect()) == [
+        *(("air", uid) for uid in "124"), *(("velib", code) for code in "abcdef")]
+    assert rows.count() == 9 and rows.where("lat = 1.5 and lon = 2.0").count() == 6
