@@ -41,6 +41,15 @@ def test_blank_lines_in_a_zip_member(spark, tmp_path):
         archives.member_field("id").alias("id"), archives.member_field("v").alias("v")).collect()) == [("1", "x"), ("2", None)]
 
 
+def test_archive_outcomes_do_not_sort_whole_rows(spark):
+    """Rows made up for the test: an archive that breaks off after some rows still counts as read."""
+    rows = spark.createDataFrame([("a", "ok", 1, ["id"], ["x"]), ("a", "ok", 2, ["id"], ["x"]), ("a", "bad_archive", None, None, None),
+                                  ("b", "missing_member", None, None, None)], archives.MEMBER_ROW_SCHEMA)
+    found = archives.archive_outcomes(rows, "id")
+    assert sorted(map(tuple, found.collect())) == [("a", "ok", 2, 1), ("b", "missing_member", None, None)]
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_landing_takes_files_and_folders_and_reports_what_is_missing(spark, tmp_path):
     (tmp_path / "one.csv").write_bytes(b"12345")
     (tmp_path / "many.csv").mkdir()

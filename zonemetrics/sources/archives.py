@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MEMBER_ROW_SCHEMA = "path string, status string, line long, header array<string>, fields array<string>"
+# What can be said of an archive; where several hold, the last one counts.
+STATUSES = ("bad_archive", "missing_member", "ok")
 
 
 # Rows that a task holds at once.
@@ -67,9 +69,15 @@ def member_field(name: str) -> F.Column:
 
 
 def archive_outcomes(rows: DataFrame, id_field: str) -> DataFrame:
-    """Per archive: status, data rows and distinct values of ``id_field`` (nulls for failures)."""
-    ok = F.col("status") == "ok"
-    return rows.groupBy("path").agg(
-        F.max("status").alias("status"),
-        F.when(F.max(ok.cast("int")) == 1, F.count("line")).alias("n_rows"),
-        F.when(F.max(ok.cast("int")) == 1, F.count_distinct(member_field(id_field))).alias("n_ids"))
+    """Per archive: status, data rows and distinct values of ``id_field`` (nulls for failures).
+
+    Rows are counted per value first, without their other fields, so no task sorts whole rows.
+    """
+    states = F.array(*map(F.lit, STATUSES))
+    counted = (rows.select("path", F.array_position(states, F.col("status")).alias("state"), "line", member_field(id_field).alias("id"))
+               .groupBy("path", "id").agg(F.max("state").alias("state"), F.count("line").alias("n")))
+    best = F.max("state")
+    return counted.groupBy("path").agg(
+        F.get(states, (best - 1).cast("int")).alias("status"),
+        F.when(best == len(STATUSES), F.sum("n")).alias("n_rows"),
+        F.when(best == len(STATUSES), F.count("id")).alias("n_ids"))
