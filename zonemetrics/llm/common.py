@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonemetrics.functions.expressions import let
 from zonemetrics.session import new_workspace
 from zonemetrics.sources.tables import table_path
 
@@ -45,11 +45,6 @@ def meet_blocks(index: DataFrame, blocks: DataFrame) -> DataFrame:
     return index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(last)))).join(blocks.select("block", "rows"), "block")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def sums_before(lengths: Column) -> Column:
     """For each element of an array of numbers, the sum of all elements before it.
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonemetrics.functions.expressions import parse_number, round_half_even, zone_from_postcode
+from zonemetrics.functions.expressions import parse_number, round_half_even, trimmed_match, zone_from_postcode
 from zonemetrics.operators.stats import exact_median
 from zonemetrics.sources.tables import ORDER_COL
 
@@ -34,8 +34,7 @@ CLEAN_COLUMNS = ["annee", "id_mutation", "arrondissement", "prix_m2", "surface_r
 
 def iso_date(text: F.Column) -> F.Column:
     """'YYYY-MM-DD' text as a date; any other shape or an impossible date gives null."""
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+    return trimmed_match(text, "[0-9]{4}-[0-9]{2}-[0-9]{2}", lambda t: F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def tag_sales(mutations: DataFrame) -> DataFrame:
