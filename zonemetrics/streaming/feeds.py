@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonemetrics.functions.expressions import (NUMBER_PATTERN, mobility_band, parse_number, ratio_round_half_up,
+from zonemetrics.functions.expressions import (NUMBER_PATTERN, let, mobility_band, parse_number, ratio_round_half_up,
                                                strip_ws, zone_label_or_number)
 from zonemetrics.operators.spatial import assign_zones, prepare_index
 from zonemetrics.operators.tables import upsert
@@ -334,19 +334,19 @@ def route_messages(messages: DataFrame, air_schema, bike_schema, index) -> tuple
                .select("topic", "message_id", F.coalesce(F.col("count"), F.lit(0)).alias("stored"),
                        F.when(F.col("m").isNull(), F.lit("undecodable"))
                        .when(F.col("count").isNull(), F.lit("no valid reading")).alias("reason")))
+    # decoded once, and without a filter, so that every message keeps its row
     bike = (msgs.where(F.col("topic") == "velib")
-            .select("topic", "message_id", F.from_json("value", bike_schema).alias("m")))
-    bike_rows = bike.select("topic", "message_id", "m.*")
-    valid = bike_rows.where(F.col("coordonnees_geo").isNotNull() & F.col("coordonnees_geo.lon").isNotNull()
-                            & F.col("coordonnees_geo.lat").isNotNull() & F.col("numbikesavailable").isNotNull()
-                            & F.col("numdocksavailable").isNotNull())
-    located = assign_zones(valid.select("message_id", F.col("coordonnees_geo.lon").alias("lon"),
-                                        F.col("coordonnees_geo.lat").alias("lat")), "lon", "lat", None, index=index)
-    kept = located.where(F.col("arrondissement").isNotNull()).select("message_id", F.lit(1).alias("_k"))
-    bike_out = (bike.join(kept, "message_id", "left")
-                .select("topic", "message_id", F.coalesce(F.col("_k"), F.lit(0)).cast("long").alias("stored"),
-                        F.when(F.col("m").isNull(), F.lit("undecodable"))
-                        .when(F.col("_k").isNull(), F.lit("no valid reading")).alias("reason")))
+            .select("topic", "message_id", let(F.from_json("value", bike_schema), lambda m: F.struct(
+                m.isNull().alias("undecodable"),
+                F.when(m["numbikesavailable"].isNotNull() & m["numdocksavailable"].isNotNull()
+                       & m["coordonnees_geo"]["lon"].isNotNull() & m["coordonnees_geo"]["lat"].isNotNull(),
+                       m["coordonnees_geo"]).alias("place"))).alias("m")))
+    located = assign_zones(bike.select("topic", "message_id", "m.undecodable", F.col("m.place.lon").alias("lon"),
+                                       F.col("m.place.lat").alias("lat")), "lon", "lat", None, index=index)
+    kept = F.col("arrondissement").isNotNull()
+    bike_out = located.select("topic", "message_id", kept.cast("long").alias("stored"),
+                              F.when(F.col("undecodable"), F.lit("undecodable"))
+                              .when(~kept, F.lit("no valid reading")).alias("reason"))
     outcomes = air_out.unionByName(bike_out)
     return outcomes, outcomes.where(F.col("reason").isNotNull())
 
