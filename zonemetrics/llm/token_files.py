@@ -141,6 +141,7 @@ def read_token_files(spark: SparkSession, folder: str, id_col: str = "doc_id") -
                        StructField("ids", BinaryType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # all is encoded: the worker gives back the memory of its known words
         for batch in batches:
             for start, keys, ends, words in zip(*(batch.column(i) for i in range(4)), strict=True):
                 ids = unpack(np.frombuffer(words.as_py(), "<u8")).astype("<u4")
