@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from zonemetrics.functions import expressions as X
 
 
@@ -55,3 +57,12 @@ def test_lat_lon(spark):
     lon, lat = X.parse_lat_lon("x")
     got = [(r[0], r[1]) for r in df.select(lon, lat).collect()]
     assert got == [(2.29, 48.85), (None, None), (None, None), (None, None)]
+
+
+def test_usual_and_unusual_notations_give_the_same_values(spark):
+    got = evaluate(spark, X.parse_number("x"), ["12", "-7", "+12", "0012", " 12\n", "12.0", "12d", "1e999", "9223372036854775808", "\x0112"])
+    assert got == [12.0, -7.0, 12.0, 12.0, 12.0, 12.0, None, None, 2.0 ** 63, None]
+    got = evaluate(spark, X.zone_from_postcode("x"), ["75001", "75020", "75021", " 75002 ", "75003.0", "075004", "75003.5", None])
+    assert got == [1, 20, None, 2, 3, 4, None, None]
+    got = evaluate(spark, X.iso_date(F.col("x")).cast("string"), ["2024-02-29", " 2024-02-29 ", "2023-02-29", "2024-2-9", "2024-02", "2024-02-29T10"])
+    assert got == ["2024-02-29", "2024-02-29", None, None, None, None]

@@ -44,3 +44,11 @@ def test_typology_shares(cleaned):
     typ = market.housing_typology(cleaned[0])
     for r in typ.groupBy("arrondissement").agg({"part_pct": "sum"}).collect():
         assert 99.9 < r[1] <= 200.5  # type shares and room shares each sum to at most 100
+
+
+def test_first_lots_carry_only_what_later_steps_use(spark, small):
+    from zonemetrics.operators import sales
+    from zonemetrics.sources.tables import read_table
+
+    lots = sales.first_per_sale(sales.tag_sales(read_table(spark, small, "mutations", ordered=True)))
+    assert set(lots.columns) == set(sales.CLEAN_COLUMNS)

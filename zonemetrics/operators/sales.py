@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonemetrics.functions.expressions import parse_number, round_half_even, trimmed_match, zone_from_postcode
+from zonemetrics.functions.expressions import iso_date, parse_number, round_half_even, zone_from_postcode
 from zonemetrics.operators.stats import exact_median
 from zonemetrics.sources.tables import ORDER_COL
 
@@ -32,11 +32,6 @@ CLEAN_COLUMNS = ["annee", "id_mutation", "arrondissement", "prix_m2", "surface_r
                  "date_mutation", "type_local", "nombre_pieces_principales"]
 
 
-def iso_date(text: F.Column) -> F.Column:
-    """'YYYY-MM-DD' text as a date; any other shape or an impossible date gives null."""
-    return trimmed_match(text, "[0-9]{4}-[0-9]{2}-[0-9]{2}", lambda t: F.try_to_date(t, "yyyy-MM-dd"))
-
-
 def tag_sales(mutations: DataFrame) -> DataFrame:
     """Steps 1-4 as columns; ``mutations`` must carry the file-order column ``_ord``."""
     return mutations.select(
@@ -60,7 +55,7 @@ def first_per_sale(tagged: DataFrame) -> DataFrame:
     A ``min_by`` aggregation (partial, map-side) rather than a window, so no full sort.
     """
     kept = tagged.where(F.col("_dwelling") & F.col("arrondissement").isNotNull())
-    payload = F.struct(*[c for c in kept.columns if c not in ("annee", "id_mutation", "_dwelling")])
+    payload = F.struct(*[c for c in kept.columns if c not in ("annee", "id_mutation", "_dwelling", "_valeur", ORDER_COL)])
     firsts = kept.groupBy("annee", "id_mutation").agg(F.min_by(payload, F.col(ORDER_COL)).alias("_r"))
     return firsts.select("annee", "id_mutation", "_r.*")
 
