@@ -45,7 +45,7 @@ def _clean_sales(spark: SparkSession, root: str, ws: str, sid: str) -> list[tupl
     started, raw = time.time(), table_path(root, "mutations")
     mutations = read_table(spark, root, "mutations", ordered=True)
     try:
-        clean, report = sales.clean_sales(mutations, stage=materialize)
+        clean, report = sales.clean_sales(mutations, stage=lambda lots: store(lots, "lots"))
         report = materialize(report)
         path = snapshots.write_snapshot(clean, f"{ws}/sales", sid, partition_by=["annee"])
         report.write.partitionBy("annee").json(f"{ws}/sales_reports/snapshot={sid}")
@@ -114,7 +114,7 @@ def mobility_mart(spark: SparkSession, root: str, ws: str) -> DataFrame:
 
 def refresh_marts(spark: SparkSession, root: str, ws: str) -> DataFrame:
     """Write the three marts under one snapshot id and publish them together; rows per mart."""
-    clean = sales.clean_sales(read_table(spark, root, "mutations", ordered=True), stage=materialize)[0]
+    clean = sales.clean_sales(read_table(spark, root, "mutations", ordered=True), stage=lambda lots: store(lots, "lots"))[0]
     star = publish.star_schema(materialize(market.yearly_prices(clean)), read_table(spark, root, "zones"))
     frames = {"mart_marche_immobilier": market.mart_market(*star), "mart_mobilite": mobility_mart(spark, root, ws),
               "mart_qualite_vie": indicators.mart_quality_of_life(indicator_rows(spark, root))}
