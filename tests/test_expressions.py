@@ -66,3 +66,11 @@ def test_usual_and_unusual_notations_give_the_same_values(spark):
     assert got == [1, 20, None, 2, 3, 4, None, None]
     got = evaluate(spark, X.iso_date(F.col("x")).cast("string"), ["2024-02-29", " 2024-02-29 ", "2023-02-29", "2024-2-9", "2024-02", "2024-02-29T10"])
     assert got == ["2024-02-29", "2024-02-29", None, None, None, None]
+
+
+def test_ratios_of_any_size_are_rounded_alike(spark):
+    pairs = [(n, d) for n in (0, 1, -1, 5, -5, 12345, 10**12 + 7, -(10**13), 10**17 + 1) for d in (1, 2, 3, 8, 200, 10**6, -8)]
+    df = spark.createDataFrame(pairs, "n long, d long")
+    wide = [F.col(c).cast("decimal(38,0)") * F.lit(10**10).cast("decimal(12,0)") for c in ("n", "d")]
+    rows = df.select(X.ratio_round_half_up("n", "d", 2).alias("a"), X.ratio_round_half_up(*wide, 2).alias("b")).collect()
+    assert [r.a for r in rows] == [r.b for r in rows]
