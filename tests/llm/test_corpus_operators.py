@@ -330,6 +330,17 @@ def test_tokens_of_every_letter_and_of_random_texts(tokenizer):
     assert got == [e.ids for e in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
+def test_letters_before_signs_go_straight_to_the_model(tokenizer, monkeypatch):
+    encoder = tokenizing.TextEncoder(tokenizer, list)
+    whole, patterns = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: whole.extend(texts) or patterns(texts))
+    letters = "abcdefghijé"
+    words = [f"{a}{b}{c}{end}" for a in letters for b in letters for c in letters for end in ("", "!!", ").")]
+    (_, found), = encoder.encode([" ".join(words)])
+    assert list(found) == patterns(words)
+    assert len(whole) < 20
+
+
 def test_survivors_keep_columns_with_clashing_names(spark):
     passage = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame([("b", passage, 7, 8, 9), ("a", "clean words", 1, 2, 3), (None, "clean words", 4, 5, 6)],

@@ -5,25 +5,29 @@ tokens across it, a text's tokens are those of its words one after the other, so
 worker encodes a word once and looks it up afterwards. Other tokenizers get whole texts.
 
 A tokenizer file's regular expressions take most of the time, but leave a word of letters
-alone. Such words go, many at a time, through the same tokenizer without them.
+alone, and cut signs off its end. Letters are normalised many words at a time and go straight
+to the model of the same tokenizer.
 """
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
-from collections.abc import Callable, Iterable, Iterator
+import string
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import lru_cache
 from typing import Any
 
-import numpy as np
-
 #: Characters encoded or looked up together; longer texts are cut at a space, if they may be.
 GROUP_CHARS = 1_000_000
 #: Memory for known words, counted as their length and 150 bytes of Python objects each.
 CACHE_BYTES = 120_000_000
-#: Words that both tokenizers must encode alike for the one without regular expressions to be used.
+#: Words that tokenizer and model must encode alike for the model to be used alone.
 _PROBES = "a Word thereof ÉTÉ ñandú Straße ŒUVRE Ωmega Привет שלום 中文 한국어 ﬁn Ǆ".split()
+#: The letter that stands for each byte in the vocabulary of a byte-level model; a space still parts words.
+_SHOWN = {32, *range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = "".join(chr(b if b in _SHOWN else 256 + b - sum(x < b for x in _SHOWN - {32})) for b in range(256))
 
 
 def pieces(text: str, size: int = GROUP_CHARS) -> Iterator[str]:
@@ -55,77 +59,93 @@ class TextEncoder:
         self.keep, self.known, self.room = keep, {}, CACHE_BYTES
         alone = self._ids(["a", "b"])
         self.by_word = self._ids(["a b", " a  b ", "a\nb", ""]) == [sum(alone, [])] * 3 + [[]]
-        self.plain = self._without_patterns()
-        if self.plain and self._ids(_PROBES) != self._plain_ids(_PROBES):
-            self.plain = None
+        self.model = self._model_of_letters()
+        if self.model and self._ids(_PROBES) != list(self._letter_ids(self._normal(_PROBES))):
+            self.model = None
         letters = "abcdefghijklmnopqrstuvwxyz"
-        self.folds = self._ids([letters.upper()]) == self._ids([letters])
-        self.ends = "".join(c for c in ",." if self.plain and self._ids(["a" + c, "é" + c]) == [
-            sum(self._ids([letter, c]), []) for letter in "aé"])
+        self.folds = self.model and self._ids([letters.upper()]) == self._ids([letters]) == list(self._letter_ids([letters]))
+        self.ends: dict[str, Any] = {}  # what is kept of signs after a word; None if they change its tokens
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _without_patterns(self) -> Any:
-        """The tokenizer with a split at white space instead of its patterns.
-
-        None if it isn't made of such steps, or has no tokens of its own for the ends of words.
-        """
+    def _model_of_letters(self) -> Any:
+        """The tokenizer's model, if a word of letters reaches it whole, as the letters of its bytes; else None."""
         config = json.loads(self.tokenizer.to_str())
-        normalizer, splitter = config["normalizer"] or {}, config["pre_tokenizer"] or {}
-        suffix = config["model"].get("end_of_word_suffix")
-        if not (self.by_word and suffix and "normalizers" in normalizer and "pretokenizers" in splitter):
+        splitter = config["pre_tokenizer"] or {}
+        steps = [x for x in splitter.get("pretokenizers", [splitter]) if "pattern" not in x]
+        by_bytes = len(steps) == 1 and steps[0].get("type") == "ByteLevel" and not (
+            steps[0]["add_prefix_space"] or steps[0]["use_regex"])
+        if not (self.by_word and by_bytes and self.tokenizer.normalizer) or any(
+                token["content"][:1].isalpha() for token in config["added_tokens"]):
             return None
-        self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        normalizer["normalizers"] = [x for x in normalizer["normalizers"] if "pattern" not in x]
-        splitter["pretokenizers"] = [{"type": "WhitespaceSplit"},
-                                     *(x for x in splitter["pretokenizers"] if "pattern" not in x)]
-        return type(self.tokenizer).from_str(json.dumps(config))
-
-    def _plain_ids(self, words: list[str]) -> list[list[int]]:
-        """Ids of words that have only letters."""
-        found = []
-        lines = [words[at:at + 1000] for at in range(0, len(words), 1000)]
-        encodings = self.plain.encode_batch_fast(list(map(" ".join, lines)), add_special_tokens=False)
-        for encoded in encodings:
-            ids, start = encoded.ids, 0
-            for end in (np.flatnonzero(self.closing[ids]) + 1).tolist():
-                found.append(ids[start:end])
-                start = end
-        return found
+        return self.tokenizer.model
+
+    def _normal(self, words: Collection[str]) -> list[str]:
+        normalize = self.tokenizer.normalizer.normalize_str
+        forms = normalize(" ".join(words)).split(" ")
+        return forms if len(forms) == len(words) else list(map(normalize, words))
+
+    def _letter_ids(self, words: Iterable[str]) -> Iterator[list[int]]:
+        """Ids of normalised words that have only letters."""
+        shown = codecs.charmap_decode(" ".join(words).encode(), "strict", _BYTE_LETTERS)[0]
+        tokens = self.model.tokenize
+        return ([token.id for token in tokens(word)] for word in shown.split(" "))
 
     def _units(self, piece: str) -> list[str]:
         return piece.replace("\n", " ").split(" ") if self.by_word else [piece]
 
+    def _learn_ends(self, ends: set[str]) -> None:
+        """Encode new signs, and find out whether they have the same tokens after a word as alone."""
+        new = list(ends.difference(self.ends))
+        a, accented = self._ids(["a", "é"])
+        found = (self._ids([start + end for end in new]) for start in ("", "a", "é"))
+        for end, alone, after_a, after_accented in zip(new, *found, strict=True):
+            same = after_a == a + alone and after_accented == accented + alone
+            self.ends[end] = self.keep(alone) if same else None
+
     def _learn(self, words: set[str]) -> None:
         """Encode new words and remember them.
 
-        A word of letters that ends in a comma or a stop has the tokens of both parts.
+        A word of letters that ends in signs has the tokens of both parts.
         """
-        letters: set[str] = set()
-        derived, others = [], []
+        known, before = self.known, len(self.known)
+        others, joined = [], []
+        letters: dict[str, str] = {}  # normal forms
+        accented: set[str] = set()
         for word in words:
-            core = word[:-1] if word and word[-1] in self.ends else word
-            if self.folds and core.isascii():
-                core = core.lower()
-            # normal form may turn a letter into a letter and a mark, which the patterns split
-            if not (self.plain and core.isalpha() and (
-                    core.isascii() or self.tokenizer.normalizer.normalize_str(core).isalpha())):
+            core = word.rstrip(string.punctuation)
+            if not (self.model and core.isalpha()):
                 others.append(word)
                 continue
-            if core not in self.known:
-                letters.add(core)
+            end = word[len(core):]
+            if self.folds and core.isascii():
+                core = core.lower()
+                if core not in known:
+                    letters[core] = core
+            else:
+                accented.add(core)
             if core != word:
-                derived.append((word, core))
-        others += self.ends
-        self.known.update(zip(others, map(self.keep, self._ids(others)), strict=True))
+                joined.append((word, core, end))
+        # normal form may turn a letter into a letter and a mark, which the patterns split
+        split = set()
+        if accented:
+            for core, form in zip(accented, self._normal(accented), strict=True):
+                if not form.isalpha():
+                    split.add(core)
+                elif core not in known:
+                    letters[core] = form
         if letters:
-            plain = list(letters)
-            self.known.update(zip(plain, map(self.keep, self._plain_ids(plain)), strict=True))
-        for word, core in derived:
-            self.known[word] = self.known[core] + self.known[word[-1]] if word[-1] in self.ends else self.known[core]
-        self.room -= sum(map(len, words)) + 150 * (len(words) + len(letters) // 4)
+            known.update(zip(letters, map(self.keep, self._letter_ids(letters.values())), strict=True))
+        self._learn_ends({end for _, _, end in joined})
+        for word, core, end in joined:
+            if core in split or self.ends[end] is None:
+                others.append(word)
+            else:
+                known[word] = known[core] + self.ends[end]
+        others += split & words
+        known.update(zip(others, map(self.keep, self._ids(others)), strict=True))
+        self.room -= sum(map(len, words)) + 150 * (len(known) - before)
 
     def encode(self, texts: Iterable[str]) -> Iterator[tuple[int, Iterable[Any]]]:
         """(place of the text, what is kept of its next part's words), in order; a long text has several parts."""
@@ -144,6 +164,7 @@ class TextEncoder:
         words = set().union(*(units for _, units in group))
         if self.room < 0:  # forget all but the words in use
             self.known = {word: self.known[word] for word in words if word in self.known}
+            self.ends = {}
             self.room = CACHE_BYTES - sum(map(len, self.known)) - 150 * len(self.known)
         self._learn(words.difference(self.known))
         for i, units in group:
