@@ -88,6 +88,32 @@ def test_partitioning_does_not_change_result(spark):
     assert a == b
 
 
+def test_filter_on_the_district_tests_edges_no_more_than_twice(spark):
+    points = spark.createDataFrame([(0.5, 0.5)], "lon double, lat double")
+    located = spatial.assign_zones(points, "lon", "lat", zones_frame(spark)).where(F.col("arrondissement").isNotNull())
+    plan = located._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count(".y1 > lat") <= 2  # in the filter and in the column
+
+
+def test_repeated_features_and_odd_points(spark):
+    def polygon(*rings):
+        return json.dumps({"type": "Polygon", "coordinates": rings})
+
+    zones = spark.createDataFrame([
+        (0, 1, polygon(square(0, 0, 4, 4))), (0, 1, polygon(square(0, 0, 4, 4))),  # delivered twice: rings cancel out
+        (1, 2, polygon(square(0, 0, 2, 2))),
+        (2, 5, polygon(square(6, 0, 9, 3))), (2, 4, polygon(square(6, 0, 9, 3))),  # one position, two districts
+        (3, 6, polygon(square(6, 0, 9, 9), square(7, 4, 8, 5))),
+        (4, 7, None), (5, 8, polygon()), (None, 9, polygon(square(20, 0, 24, 4), square(21, 1, 22, 2))),
+    ], "feature_pos int, c_ar long, geometry string").selectExpr("*", "0L AS num_arr", "0L AS c_arinsee")
+    expected = {(1.0, 1.0): 2, (3.0, 3.0): None, (2.0, 1.0): None, (7.0, 1.0): 4, (7.5, 4.5): None, (6.5, 4.5): 6,
+                (23.0, 3.0): 9, (21.5, 1.5): None, (None, 1.0): None, (1.0, None): None, (float("inf"), 1.0): None}
+    points = spark.createDataFrame(list(expected), "lon double, lat double")
+    for height in (0.7, 50.0):  # with clear cells, and with every point tested against edges
+        found = spatial.assign_zones(points, "lon", "lat", zones, band_height=height).collect()
+        assert {(r.lon, r.lat): r.arrondissement for r in found} == expected
+
+
 def test_places_file(spark, small):
     from zonemetrics.plans import jobs
 

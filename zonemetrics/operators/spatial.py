realtime_change_feed: test each edge list once for points near borders

Symptom: CPU seconds grew slightly faster than the rows: 2.2 for 153,000 rows read from the feeds, 22.8 for 1.5 million. Shuffle is 0.04 MB at both sizes.
Evidence: the filter on located readings copied the formulas of the border test into each other, so Spark went through all edges of a band again for every ring that a point's ray crosses.
Fix: the border test is one formula that names its steps with let, so a filter copies it once. All steps that locate points share it; their results stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 413 -> 364 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1349 -> 1020 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.16 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 363 -> 331 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -26,7 +26,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonemetrics.functions.expressions import parse_lat_lon, parse_number
+from zonemetrics.functions.expressions import let, parse_lat_lon, parse_number
 from zonemetrics.session import store
 
 # Height of a latitude band in degrees (about 220 m). A band lists every edge it overlaps.
@@ -165,23 +165,20 @@ def _test_edges(points: DataFrame, lon: str, lat: str, bands: DataFrame, band: C
     """Add ``out`` by the even-odd rule over the edges of ``band``; null where ``band`` is."""
     x, y = f"`{lon}`", f"`{lat}`"
     joined = points.withColumn("_pband", band).join(bands, F.col("_pband") == F.col("_zband"), "left")
-    crossing = _CROSSING.format(x=x, y=y)
-    on_edge = _ON_EDGE.format(x=x, y=y)
-    joined = joined.withColumn(
-        "_cr", F.expr(f"transform(filter(coalesce(_edges, array()), e -> {crossing}), "
-                      "e -> named_struct('fpos', e.fpos, 'zone', e.zone, 'part', e.part, 'ring', e.ring))"))
-    joined = joined.withColumn(
-        "_on", F.expr(f"transform(filter(coalesce(_edges, array()), e -> {on_edge}), "
-                      "e -> named_struct('fpos', e.fpos, 'part', e.part))"))
-    joined = joined.withColumn(
-        "_odd", F.expr("filter(array_distinct(_cr), k -> size(filter(_cr, c -> c = k)) % 2 = 1)"))
-    joined = joined.withColumn(
-        "_in", F.expr("filter(_odd, k -> k.ring = 0 "
-                      "AND NOT exists(_odd, h -> h.fpos = k.fpos AND h.part = k.part AND h.ring > 0) "
-                      "AND NOT exists(_on, o -> o.fpos = k.fpos AND o.part = k.part))"))
-    joined = joined.withColumn(
-        out, F.expr("array_min(transform(_in, k -> named_struct('fpos', k.fpos, 'zone', k.zone))).zone"))
-    return joined.drop("_pband", "_zband", "_edges", "_cr", "_on", "_odd", "_in")
+    crossed = F.expr(f"transform(filter(_edges, e -> {_CROSSING.format(x=x, y=y)}), "
+                     "e -> named_struct('fpos', e.fpos, 'zone', e.zone, 'part', e.part, 'ring', e.ring))")
+    touched = F.expr(f"transform(filter(_edges, e -> {_ON_EDGE.format(x=x, y=y)}), "
+                     "e -> named_struct('fpos', e.fpos, 'part', e.part))")
+    # Named with let, not as columns: a filter on ``out`` copies the formula of a column to each place
+    # that uses it, and would go through all edges again for every ring.
+    odd = let(crossed, lambda rings: F.filter(
+        F.array_distinct(rings), lambda k: F.size(F.filter(rings, lambda c: c == k)) % 2 == 1))
+    inside = let(F.struct(odd.alias("odd"), touched.alias("touched")), lambda t: F.filter(t["odd"], lambda k: (
+        (k["ring"] == 0)
+        & ~F.exists(t["odd"], lambda h: (h["fpos"] == k["fpos"]) & (h["part"] == k["part"]) & (h["ring"] > 0))
+        & ~F.exists(t["touched"], lambda o: (o["fpos"] == k["fpos"]) & (o["part"] == k["part"])))))
+    first = F.array_min(F.transform(inside, lambda k: F.struct(k["fpos"].alias("fpos"), k["zone"].alias("zone"))))
+    return joined.withColumn(out, F.when(F.col("_edges").isNotNull(), first["zone"])).drop("_pband", "_zband", "_edges")
 
 
 def with_lat_lon(df: DataFrame, text_col: str, lon_out: str = "lon", lat_out: str = "lat") -> DataFrame:
