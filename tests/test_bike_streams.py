@@ -64,6 +64,30 @@ def test_messages_of_several_files_are_counted_once(spark, several_files):
     assert found["velib"].stored == len(located(spark, several_files))
 
 
+def test_every_message_has_an_outcome_and_is_read_once_per_topic(spark, small):
+    place = '"lon": 2.3522, "lat": 48.8566'
+    values = {  # made up for the test
+        "two readings": f'{{"status": "ok", "data": [{{"aqi": "41", {place}}}, {{"aqi": " 7 ", {place}}}, {{"aqi": "-", {place}}}]}}',
+        "no number": f'{{"status": "ok", "data": [{{"aqi": "-", {place}}}, {{{place}}}, null]}}',
+        "elsewhere": '{"status": "ok", "data": [{"aqi": "41", "lon": 9.0, "lat": 9.0}, {"aqi": "41"}]}',
+        "failed": f'{{"status": "error", "data": [{{"aqi": "41", {place}}}]}}',
+        "no status": f'{{"data": [{{"aqi": "41", {place}}}]}}',
+        "empty": '{"status": "ok", "data": []}', "no data": '{"status": "ok"}', "cut off": '{"status": "ok", "da', "null": None}
+    messages = spark.createDataFrame([("air", k, v) for k, v in values.items()] + [("velib", "bike", None)],
+                                     "topic string, message_id string, value string")
+    path = new_workspace(spark, "messages")
+    messages.write.parquet(path)
+    bikes, index = read_table(spark, small, "bike_readings").schema, prepare_index(read_table(spark, small, "zones"))
+    outcomes, rejected = feeds.route_messages(spark.read.parquet(path), jobs.AIR_MESSAGE_SCHEMA, bikes, index)
+    found = {r.message_id: (r.topic, r.stored, r.reason) for r in outcomes.collect()}
+    none = ("air", 0, "no valid reading")
+    assert found == dict.fromkeys(values, none) | {
+        "two readings": ("air", 2, None), "null": ("air", 0, "undecodable"), "bike": ("velib", 0, "undecodable")}
+    assert outcomes.count() == len(values) + 1 and rejected.count() == len(values)
+    plan = outcomes._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "value#" in line for line in plan.splitlines()) == 2
+
+
 def test_stored_tables_go_on_from_the_last_run(spark, small):
     spark.conf.set("spark.zonemetrics.tables", new_workspace(spark, "tables"))
     try:

feed_message_routing: read air messages once when routing them

Symptom: each batch of messages was read three times, twice of them for the air topic.
Evidence: air messages were decoded once to find their readings and again to join the counts back, so that messages without a reading were not lost. The two stages took 18.0 CPU seconds for 1.5 million messages, of which 13,574 are air messages.
Fix: a poll without a valid reading keeps a row while readings are located, so counting per message gives every outcome and no join is needed. Outcomes and reasons stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 718 -> 559 s, shuffle 0.03 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.05 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 3122 -> 2394 s, shuffle 0.17 -> 0.01 GB, spill 5.34 -> 5.34 GB, read 26.67 -> 18.58 GB, longest task 45 -> 43 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 691 -> 630 s, shuffle 0.03 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 3.00 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -64,15 +64,22 @@ def run_to_end(query: StreamingQuery) -> None:
 
 # ------------------------------------------------------------------ validation
 
-def air_elements(polls: DataFrame) -> DataFrame:
-    """Candidate air readings of 'ok' polls with a finite numeric index (before locating)."""
-    elems = (polls.where(F.col("status") == "ok")
-             .select("poll_id", F.col("fetched_at").alias("horodatage"), F.explode("data").alias("d")))
-    aqi = strip_ws(F.col("d.aqi"))
-    return (elems.where(aqi.rlike(NUMBER_PATTERN))
-            .select("poll_id", F.col("d.uid").alias("uid"), "horodatage", F.col("d.lon").alias("lon"),
-                    F.col("d.lat").alias("lat"), parse_number(F.col("d.aqi")).alias("indice_qualite_air"))
-            .where(F.col("indice_qualite_air").isNotNull()))
+def air_elements(polls: DataFrame, *keep: str, every_poll: bool = False) -> DataFrame:
+    """Candidate air readings of 'ok' polls with a finite numeric index (before locating).
+
+    ``keep`` names further columns to carry along. With ``every_poll``, readings without such an
+    index stay, with a null one, and a poll without readings has one row.
+    """
+    ok = F.col("status") == "ok"
+    if every_poll:
+        readings = polls.withColumn("data", F.when(ok, F.col("data"))).withColumn("d", F.explode_outer("data"))
+    else:
+        readings = polls.where(ok).withColumn("d", F.explode("data"))
+    index = F.when(strip_ws(F.col("d.aqi")).rlike(NUMBER_PATTERN), parse_number(F.col("d.aqi")))
+    found = readings.select("poll_id", F.col("d.uid").alias("uid"), F.col("fetched_at").alias("horodatage"),
+                            F.col("d.lon").alias("lon"), F.col("d.lat").alias("lat"),
+                            index.alias("indice_qualite_air"), *keep)
+    return found if every_poll else found.where(F.col("indice_qualite_air").isNotNull())
 
 
 def air_rejects(polls: DataFrame) -> DataFrame:
@@ -326,14 +333,17 @@ def route_messages(messages: DataFrame, air_schema, bike_schema, index) -> tuple
     msgs = messages
     air = (msgs.where(F.col("topic") == "air")
            .select("topic", "message_id", F.from_json("value", air_schema).alias("m")))
-    air_polls = air.select("message_id", F.col("m.status").alias("status"), F.col("m.data").alias("data"),
-                           F.col("message_id").alias("poll_id"), F.lit(None).cast("timestamp").alias("fetched_at"))
-    air_kept = assign_zones(air_elements(air_polls), "lon", "lat", None, index=index) \
-        .where(F.col("arrondissement").isNotNull()).groupBy(F.col("poll_id").alias("message_id")).count()
-    air_out = (air.join(air_kept, "message_id", "left")
-               .select("topic", "message_id", F.coalesce(F.col("count"), F.lit(0)).alias("stored"),
-                       F.when(F.col("m").isNull(), F.lit("undecodable"))
-                       .when(F.col("count").isNull(), F.lit("no valid reading")).alias("reason")))
+    air_polls = air.select("topic", F.col("m").isNull().alias("undecodable"), F.col("m.status").alias("status"),
+                           F.col("m.data").alias("data"), F.col("message_id").alias("poll_id"),
+                           F.lit(None).cast("timestamp").alias("fetched_at"))
+    # every message keeps a row, so that they need not be read again to find those without a reading
+    located_air = assign_zones(air_elements(air_polls, "topic", "undecodable", every_poll=True), "lon", "lat", None,
+                               index=index)
+    valid = F.col("indice_qualite_air").isNotNull() & F.col("arrondissement").isNotNull()
+    air_out = (located_air.groupBy("topic", F.col("poll_id").alias("message_id"), "undecodable")
+               .agg(F.count_if(valid).alias("stored"))
+               .select("topic", "message_id", "stored", F.when(F.col("undecodable"), F.lit("undecodable"))
+                       .when(F.col("stored") == 0, F.lit("no valid reading")).alias("reason")))
     # decoded once, and without a filter, so that every message keeps its row
     bike = (msgs.where(F.col("topic") == "velib")
             .select("topic", "message_id", let(F.from_json("value", bike_schema), lambda m: F.struct(
